@@ -390,3 +390,30 @@ def approx_top_procedures(transactions: DataFrame, k: int = 20) -> DataFrame:
         "rank",
         F.row_number().over(Window.orderBy(F.col("estimated_count").desc(), F.col("procedure_code").asc())).cast("long"),
     ).select("rank", "procedure_code", "estimated_count")
+
+
+# -- ledger chains and care networks ------------------------------------------------
+def transfer_chain_roots(bronze_transactions: DataFrame) -> DataFrame:
+    """Each ledger row's originating row along its balance-transfer links, and depth."""
+    from claimlake.operators.graph import chain_roots
+
+    rows = bronze_transactions.select("transaction_id", "type", "transferoutid")
+    roots = chain_roots(rows, "transaction_id", "transferoutid")
+    types = rows.select(F.col("transaction_id").alias("root"), F.col("type").alias("root_type")).dropDuplicates(
+        ["root"]
+    )
+    return (
+        rows.select("transaction_id", "type")
+        .join(roots, "transaction_id", "left")
+        .join(types, "root", "left")
+        .select("transaction_id", "type", F.col("root").alias("root_id"), "root_type", "depth")
+    )
+
+
+def care_network_components(encounters: DataFrame) -> DataFrame:
+    """Patients linked through shared providers, labelled by their smallest patient id."""
+    from claimlake.operators.graph import connected_components
+
+    labels = connected_components(encounters, "patient_id", "provider_id")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_patients"))
+    return labels.join(sizes, "component").select("patient_id", "component", "component_patients")

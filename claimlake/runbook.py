@@ -262,3 +262,77 @@ def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per raw relationship, how many references point to nothing."""
     t = {n: raw_text(spark, raw_dir, n) for n in SOURCE_ORDER}
     return analytics.orphan_references(t)
+
+
+def payer_monthly_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payer performance per month of claim start."""
+    s = silver_tables(spark, raw_dir)
+    return analytics.payer_monthly_performance(s["silver_claims_fact"], s["silver_patients_dim"])
+
+
+def top_patients_by_billed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 100 patients with the largest billed totals."""
+    s = silver_tables(spark, raw_dir)
+    return analytics.top_patients_by_billed(s["silver_claims_fact"], s["silver_patients_dim"], 100)
+
+
+def procedure_monthly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly charges per procedure code with each code's share of the month."""
+    return analytics.procedure_monthly_trend(silver_tables(spark, raw_dir)["silver_claims_transactions_fact"])
+
+
+def provider_monthly_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Provider activity per month of encounter."""
+    return analytics.provider_monthly_activity(silver_tables(spark, raw_dir)["silver_encounters_fact"])
+
+
+def encounter_class_mix_by_payer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Encounter class mix of each payer."""
+    return analytics.encounter_class_mix_by_payer(silver_tables(spark, raw_dir)["silver_encounters_fact"])
+
+
+def readmissions_within_30_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Inpatient stays followed by an inpatient readmission within 30 days."""
+    return analytics.readmissions_within_30_days(silver_tables(spark, raw_dir)["silver_encounters_fact"])
+
+
+def episodes_of_care(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each patient's encounters grouped into episodes of care."""
+    return analytics.episodes_of_care(silver_tables(spark, raw_dir)["silver_encounters_fact"], AS_OF)
+
+
+def charge_outliers_by_procedure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Charges far from their procedure's median, in median absolute deviations."""
+    return analytics.charge_outliers_by_procedure(silver_tables(spark, raw_dir)["silver_claims_transactions_fact"])
+
+
+def approx_patients_per_provider(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct patients per provider."""
+    return analytics.approx_patients_per_provider(silver_tables(spark, raw_dir)["silver_encounters_fact"])
+
+
+def approx_charge_quantiles_by_procedure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile charge per procedure code."""
+    return analytics.approx_charge_quantiles_by_procedure(
+        silver_tables(spark, raw_dir)["silver_claims_transactions_fact"]
+    )
+
+
+def approx_top_procedures(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 20 most charged procedure codes."""
+    return analytics.approx_top_procedures(silver_tables(spark, raw_dir)["silver_claims_transactions_fact"], 20)
+
+
+def approx_distinct_patients_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct patients with a claim starting in each month."""
+    return analytics.approx_distinct_patients_by_month(silver_tables(spark, raw_dir)["silver_claims_fact"])
+
+
+def transfer_chain_roots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Root row and depth of every ledger row's balance-transfer chain."""
+    return analytics.transfer_chain_roots(bronze(spark, raw_dir, "claims_transactions"))
+
+
+def care_network_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Connected groups of patients sharing providers."""
+    return analytics.care_network_components(silver_tables(spark, raw_dir)["silver_encounters_fact"])
