@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlake import DEFAULT_AS_OF, DEFAULT_LOADER
 from claimlake.operators.contracts import contract_failures, publish_if_valid
-from claimlake.plans import analytics, gold, jobs, silver
+from claimlake.plans import analytics, gold, jobs, scale, silver, workload
 from claimlake.session import scratch_lake
 from claimlake.sources.bronze import SOURCE_ORDER, SOURCES, bronze_table
 from claimlake.sources.raw import as_text, read_raw
@@ -336,3 +336,171 @@ def transfer_chain_roots(spark: SparkSession, raw_dir: str) -> DataFrame:
 def care_network_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Connected groups of patients sharing providers."""
     return analytics.care_network_components(silver_tables(spark, raw_dir)["silver_encounters_fact"])
+
+
+# -- load-test copies and the tuning workload -----------------------------------
+def _copy_inputs(spark: SparkSession, raw_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    return silver_tables(spark, raw_dir), bronze(spark, raw_dir, "encounters")
+
+
+def _augmented(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    s, b_enc = _copy_inputs(spark, raw_dir)
+    return {
+        "payers": scale.augment_payers(s["silver_payers_dim"]),
+        "patients": scale.augment_patients(s["silver_patients_dim"], s["silver_payers_dim"]),
+        "encounters": scale.augment_encounters(s["silver_encounters_fact"], b_enc),
+        "claims": scale.augment_claims(s["silver_claims_fact"]),
+        "claims_transactions": scale.augment_transactions(s["silver_claims_transactions_fact"]),
+    }
+
+
+def _stored_copy(spark: SparkSession, key: str, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    lake = scratch_lake(spark, scale.AUGMENTED_NAMES[key].strip("_"))
+    lake.clone_and_insert(like if like is not None else rows, rows, "silver", scale.AUGMENTED_NAMES[key])
+    return lake.read("silver", scale.AUGMENTED_NAMES[key])
+
+
+def augment_payers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the payer dimension copied 10 times; returns the stored rows."""
+    s = silver_tables(spark, raw_dir)
+    return _stored_copy(spark, "payers", scale.augment_payers(s["silver_payers_dim"]), s["silver_payers_dim"])
+
+
+def augment_patients(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the patient dimension copied 10,000 times; returns the stored rows."""
+    s = silver_tables(spark, raw_dir)
+    rows = scale.augment_patients(s["silver_patients_dim"], s["silver_payers_dim"])
+    return _stored_copy(spark, "patients", rows, s["silver_patients_dim"])
+
+
+def augment_encounters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the encounter fact copied 100 times with descriptions; returns the stored rows."""
+    return _stored_copy(spark, "encounters", _augmented(spark, raw_dir)["encounters"])
+
+
+def augment_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the claim fact copied 100 times; returns the stored rows."""
+    s = silver_tables(spark, raw_dir)
+    return _stored_copy(spark, "claims", scale.augment_claims(s["silver_claims_fact"]), s["silver_claims_fact"])
+
+
+def augment_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the transaction fact copied 100 times; returns the stored rows."""
+    s = silver_tables(spark, raw_dir)
+    tx = s["silver_claims_transactions_fact"]
+    return _stored_copy(spark, "claims_transactions", scale.augment_transactions(tx), tx)
+
+
+def _stored_wide(spark: SparkSession, key: str, rows: DataFrame) -> DataFrame:
+    lake = scratch_lake(spark, scale.WIDE_NAMES[key].strip("_"))
+    lake.create_table_as(rows, "silver", scale.WIDE_NAMES[key])
+    return lake.read("silver", scale.WIDE_NAMES[key])
+
+
+def patient_encounters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores copied patients joined with their copied encounters."""
+    s, b_enc = _copy_inputs(spark, raw_dir)
+    rows = scale.patient_encounters(s["silver_patients_dim"], s["silver_encounters_fact"])
+    return _stored_wide(spark, "patient_encounters", rows)
+
+
+def patient_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores copied patients joined with their copied claims."""
+    s = silver_tables(spark, raw_dir)
+    return _stored_wide(spark, "patient_claims", scale.patient_claims(s["silver_patients_dim"], s["silver_claims_fact"]))
+
+
+def claim_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores copied claims joined with their copied transactions."""
+    s = silver_tables(spark, raw_dir)
+    rows = scale.claim_transactions(s["silver_claims_fact"], s["silver_claims_transactions_fact"])
+    return _stored_wide(spark, "claim_transactions", rows)
+
+
+def encounter_payer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores copied encounters joined with the payer copy of the same number."""
+    s = silver_tables(spark, raw_dir)
+    return _stored_wide(
+        spark, "encounter_payer", scale.encounter_payer(s["silver_encounters_fact"], s["silver_payers_dim"])
+    )
+
+
+def patient_payer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores every copied patient with its copied payer's name."""
+    s = silver_tables(spark, raw_dir)
+    return _stored_wide(spark, "patient_payer", scale.patient_payer(s["silver_patients_dim"], s["silver_payers_dim"]))
+
+
+def scale_out_copies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the five copied and five wide tables; returns their row counts."""
+    s, b_enc = _copy_inputs(spark, raw_dir)
+    return scale.store_copies(scratch_lake(spark, "scale_out"), s, b_enc)
+
+
+def join_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Size of the join of copied patients with copied encounters on patient id."""
+    a = _augmented(spark, raw_dir)
+    return workload.join_count(a["patients"], a["encounters"])
+
+
+def filter_equals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Copied encounters of one description and class."""
+    return workload.filter_equals_query(_augmented(spark, raw_dir)["encounters"])
+
+
+def filter_like(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ids of copied encounters whose description contains 'Hospitalization'."""
+    return workload.filter_like_query(_augmented(spark, raw_dir)["encounters"])
+
+
+def union_distinct(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct ids of male patients and emergency encounters' patients, tagged."""
+    a = _augmented(spark, raw_dir)
+    return workload.union_distinct_query(a["patients"], a["encounters"])
+
+
+def union_all(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The two tagged branches of union_distinct, every row kept."""
+    a = _augmented(spark, raw_dir)
+    return workload.union_all_query(a["patients"], a["encounters"])
+
+
+def _stored_plain(spark: SparkSession, raw_dir: str):
+    lake = scratch_lake(spark, "workload")
+    a = _augmented(spark, raw_dir)
+    s = silver_tables(spark, raw_dir)
+    lake.clone_and_insert(s["silver_patients_dim"], a["patients"], "silver", scale.AUGMENTED_NAMES["patients"])
+    lake.clone_and_insert(a["encounters"], a["encounters"], "silver", scale.AUGMENTED_NAMES["encounters"])
+    plain = workload.WorkloadTables(
+        lake.read("silver", scale.AUGMENTED_NAMES["patients"]), lake.read("silver", scale.AUGMENTED_NAMES["encounters"])
+    )
+    return lake, plain
+
+
+def bucketed_join_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The join count answered from patient and encounter tables bucketed by patient id."""
+    lake, plain = _stored_plain(spark, raw_dir)
+    p = workload.layout_for_join(lake, plain.patients, "patients_by_patient", "patient_id")
+    e = workload.layout_for_join(lake, plain.encounters, "encounters_by_patient", "patient_id")
+    return workload.join_count(p, e)
+
+
+def partitioned_filter_equals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The equality filter answered from encounters split by class, sorted by description."""
+    lake, plain = _stored_plain(spark, raw_dir)
+    workload.layout_for_filter(lake, plain.patients, "patients_by_gender", "gender")
+    split = workload.layout_for_filter(lake, plain.encounters, "encounters_by_type", "encounter_type", "description")
+    return workload.filter_equals_query(split)
+
+
+def trigram_search(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The substring search answered through a stored trigram table."""
+    lake, plain = _stored_plain(spark, raw_dir)
+    index = workload.build_trigram_index(lake, plain.encounters, "description", "description_trigrams")
+    return workload.trigram_search(plain.encounters, index, "description", workload.SEARCH_TEXT).select("encounter_id")
+
+
+def tuning_workload(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The five workload queries before and after the stored layouts."""
+    lake, plain = _stored_plain(spark, raw_dir)
+    return workload.tuning_run(spark, lake, plain)
