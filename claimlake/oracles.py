@@ -1,0 +1,3 @@
+"""Independent SQL statements of job results, for DuckDB over the raw tables."""
+
+ORACLE_SQL: dict[str, str] = {}
