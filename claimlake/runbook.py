@@ -504,3 +504,20 @@ def tuning_workload(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The five workload queries before and after the stored layouts."""
     lake, plain = _stored_plain(spark, raw_dir)
     return workload.tuning_run(spark, lake, plain)
+
+
+# -- learned reports ----------------------------------------------------------
+def coverage_ratio_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted payer coverage share of 2024 encounters, from a model trained on earlier years."""
+    from claimlake.plans import models
+
+    fit = models.fit_coverage_model(silver_tables(spark, raw_dir)["silver_encounters_fact"], scratch_lake(spark, "models"))
+    return fit.scored
+
+
+def patient_spend_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Patients clustered into spend segments from claim and encounter totals."""
+    from claimlake.plans import models
+
+    s = silver_tables(spark, raw_dir)
+    return models.patient_spend_segments(s["silver_claims_fact"], s["silver_encounters_fact"])
