@@ -328,6 +328,103 @@ described AS (
 SELECT CAST(c.i AS VARCHAR) || '_' || encounter_id AS encounter_id
 FROM described, range(1, 101) AS c(i) WHERE contains(description, 'Hospitalization')"""
 
+PAYER_MONTHLY_SQL = f"""
+WITH {SILVER_CLAIMS_CTE.strip()}, {SILVER_PATIENTS_CTE.strip()},
+assigned AS (
+  SELECT c.*, coalesce(p.payer_id, 'UNASSIGNED') AS pid, coalesce(p.payer_name, 'Self-Pay / Unspecified') AS pname
+  FROM silver_claims c LEFT JOIN silver_pat p ON p.patient_id = c.patient_id
+),
+per AS (
+  SELECT pid AS payer_id, pname AS payer_name, strftime(claim_start_date, '%Y-%m') AS year_month,
+         count(DISTINCT claim_id) AS claims, {exact_sum('total_billed_amount')} AS billed,
+         {exact_sum('total_paid_amount')} AS paid
+  FROM assigned GROUP BY 1, 2, 3
+)
+SELECT *, paid / claims AS avg_paid_per_claim FROM per"""
+
+PROCEDURE_MONTHLY_SQL = f"""
+WITH {SILVER_TRANSACTIONS_CTE.strip()},
+per AS (
+  SELECT procedure_code, strftime(transaction_date, '%Y-%m') AS year_month,
+         count(DISTINCT transaction_id) AS charges, coalesce({exact_sum('transaction_amount')}, 0.0) AS total_amount
+  FROM silver_tx WHERE transaction_type = 'CHARGE' AND procedure_code IS NOT NULL GROUP BY 1, 2
+),
+months AS (SELECT year_month, {exact_sum('total_amount')} AS m FROM per GROUP BY 1)
+SELECT p.procedure_code, p.year_month, p.charges, p.total_amount,
+       CASE WHEN m.m = 0 THEN 0.0 ELSE p.total_amount / m.m END AS share_of_month
+FROM per p JOIN months m ON m.year_month = p.year_month"""
+
+CLASS_MIX_SQL = f"""
+WITH {SILVER_ENCOUNTERS_CTE.strip()},
+e AS (SELECT coalesce(payer_id, 'UNASSIGNED') AS payer_id, encounter_type, encounter_id FROM silver_enc),
+per AS (SELECT payer_id, encounter_type, count(DISTINCT encounter_id) AS encounters FROM e GROUP BY 1, 2),
+tot AS (SELECT payer_id, count(DISTINCT encounter_id) AS t FROM e GROUP BY 1)
+SELECT per.payer_id, per.encounter_type, per.encounters, per.encounters / tot.t AS share
+FROM per JOIN tot ON tot.payer_id = per.payer_id"""
+
+TOP_PATIENTS_SQL = f"""
+WITH {SILVER_CLAIMS_CTE.strip()}, {SILVER_PATIENTS_CTE.strip()},
+tot AS (
+  SELECT patient_id, {exact_sum('total_billed_amount')} AS total_billed, count(DISTINCT claim_id) AS claims
+  FROM silver_claims GROUP BY 1
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY total_billed DESC, patient_id) AS rank FROM tot
+)
+SELECT CAST(r.rank AS BIGINT) AS rank, r.patient_id, p.first_name, p.last_name, r.claims, r.total_billed
+FROM ranked r LEFT JOIN silver_pat p ON p.patient_id = r.patient_id WHERE r.rank <= 100"""
+
+EPISODES_SQL = f"""
+WITH {SILVER_ENCOUNTERS_CTE.strip()},
+rows AS (
+  SELECT DISTINCT encounter_id, patient_id, encounter_date,
+         CASE WHEN discharge_date IS NULL THEN {AS_OF} WHEN discharge_date < encounter_date THEN encounter_date
+              ELSE discharge_date END AS e_end
+  FROM silver_enc
+),
+marked AS (
+  SELECT *, max(e_end) OVER (PARTITION BY patient_id ORDER BY encounter_date, encounter_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM rows
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR encounter_date > prev_end + INTERVAL 24 HOUR THEN 1 ELSE 0 END)
+            OVER (PARTITION BY patient_id ORDER BY encounter_date, encounter_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+  FROM marked
+)
+SELECT patient_id, arg_min(encounter_id, (encounter_date, encounter_id)) AS first_encounter_id,
+       min(encounter_date) AS episode_start, max(e_end) AS episode_end, CAST(count(*) AS BIGINT) AS encounters
+FROM numbered GROUP BY patient_id, ep"""
+
+FIRST_LAST_SQL = f"""
+WITH b AS (
+  SELECT {nt('id')} AS encounter_id, {nt('start')} AS encounter_date, {nt('patient')} AS patient_id,
+         {nt('encounterclass')} AS encounter_type, {nt('description')} AS description FROM encounters
+)
+SELECT * FROM (SELECT 'head' AS position, * FROM b ORDER BY encounter_id NULLS FIRST LIMIT 2)
+UNION ALL
+SELECT * FROM (SELECT 'tail' AS position, * FROM b ORDER BY encounter_id DESC NULLS LAST LIMIT 2)"""
+
+AUGMENT_PAYERS_SQL = f"""
+WITH {SILVER_PAYERS_CTE.strip()}
+SELECT CAST(c.i AS VARCHAR) || '_' || payer_id AS payer_id, payer_name, silver_processing_timestamp
+FROM silver_payers, range(1, 11) AS c(i)"""
+
+FILTER_EQUALS_SQL = f"""
+WITH {SILVER_ENCOUNTERS_CTE.strip()},
+described AS (
+  SELECT e.*, d.description FROM silver_enc e
+  LEFT JOIN (SELECT {nt('id')} AS encounter_id, max({nt('description')}) AS description
+             FROM encounters GROUP BY 1) d ON d.encounter_id = e.encounter_id
+)
+SELECT CAST(c.i AS VARCHAR) || '_' || encounter_id AS encounter_id,
+       CAST(c.i AS VARCHAR) || '_' || patient_id AS patient_id, provider_id,
+       CAST(c.i AS VARCHAR) || '_' || payer_id AS payer_id, encounter_date, discharge_date, encounter_type,
+       length_of_stay_days, total_claim_cost, payer_coverage, silver_processing_timestamp, description
+FROM described, range(1, 101) AS c(i)
+WHERE description = 'Patient-initiated visit' AND encounter_type = 'OUTPATIENT'"""
+
 ORACLE_SQL: dict[str, str] = {
     "silver_payers_dim": SILVER_PAYERS_SQL,
     "silver_claims_transactions_fact": SILVER_TRANSACTIONS_SQL,
@@ -349,4 +446,12 @@ ORACLE_SQL: dict[str, str] = {
     "readmissions_within_30_days": READMISSIONS_SQL,
     "join_count": JOIN_COUNT_SQL,
     "filter_like": FILTER_LIKE_SQL,
+    "payer_monthly_performance": PAYER_MONTHLY_SQL,
+    "procedure_monthly_trend": PROCEDURE_MONTHLY_SQL,
+    "encounter_class_mix_by_payer": CLASS_MIX_SQL,
+    "top_patients_by_billed": TOP_PATIENTS_SQL,
+    "episodes_of_care": EPISODES_SQL,
+    "first_last_rows": FIRST_LAST_SQL,
+    "augment_payers": AUGMENT_PAYERS_SQL,
+    "filter_equals": FILTER_EQUALS_SQL,
 }
