@@ -262,13 +262,21 @@ def readmissions_within_30_days(encounters: DataFrame, days: int = 30) -> DataFr
 
 
 def episodes_of_care(
-    encounters: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF, gap_hours: int = 24
+    encounters: DataFrame,
+    as_of: str | _dt.datetime = DEFAULT_AS_OF,
+    gap_hours: int = 24,
+    chunk_days: int = 31,
 ) -> DataFrame:
     """Groups each patient's encounters into episodes split by gaps over ``gap_hours``.
 
-    Gaps-and-islands: a running maximum of earlier ends marks where a new
-    episode starts, a running sum numbers the episodes, and a group-by
-    closes them.  Each patient's encounters are sorted once; no pairs.
+    Gaps-and-islands as a chunked prefix scan.  An encounter opens an episode
+    when it starts more than ``gap_hours`` after the latest end among all
+    earlier encounters of its patient, and episodes are numbered by a running
+    count of openings.  Both running values are computed within
+    (patient, ``chunk_days`` time chunk) and completed by a carry-in from the
+    patient's earlier chunks, taken from a small per-chunk table; so even a
+    patient holding a large share of all encounters is sorted in many small
+    pieces, never in one task.  No pairs of encounters are formed.
     """
     rows = encounters.select("encounter_id", "patient_id", "encounter_date", "discharge_date").distinct()
     end = (
@@ -276,14 +284,36 @@ def episodes_of_care(
         .when(F.col("discharge_date") < F.col("encounter_date"), F.col("encounter_date"))
         .otherwise(F.col("discharge_date"))
     )
-    order = Window.partitionBy("patient_id").orderBy("encounter_date", "encounter_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    marked = rows.withColumn("_end", end).withColumn("_prev_end", F.max("_end").over(earlier))
-    new = F.col("_prev_end").isNull() | (
+    chunk = F.floor(F.unix_date(F.to_date("encounter_date")) / F.lit(chunk_days)).cast("long")
+    rows = rows.withColumn("_end", end).withColumn("_chunk", chunk)
+    keys = ["patient_id", "_chunk"]
+    local = Window.partitionBy(*keys).orderBy("encounter_date", "encounter_id")
+    earlier_chunks = Window.partitionBy("patient_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+    carry_end = (
+        rows.groupBy(*keys)
+        .agg(F.max("_end").alias("_chunk_end"))
+        .withColumn("_carry_end", F.max("_chunk_end").over(earlier_chunks))
+        .drop("_chunk_end")
+    )
+    prev_end = F.greatest(
+        F.max("_end").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.col("_carry_end")
+    )
+    flagged = rows.join(carry_end, keys).withColumn("_prev_end", prev_end)
+    opens = F.col("_prev_end").isNull() | (
         F.col("encounter_date") > F.col("_prev_end") + F.make_dt_interval(F.lit(0), F.lit(gap_hours))
     )
-    numbered = marked.withColumn(
-        "_episode", F.sum(new.cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    flagged = flagged.withColumn("_open", opens.cast("long"))
+
+    carry_count = (
+        flagged.groupBy(*keys)
+        .agg(F.sum("_open").alias("_chunk_opens"))
+        .withColumn("_carry_opens", F.coalesce(F.sum("_chunk_opens").over(earlier_chunks), F.lit(0)))
+        .drop("_chunk_opens")
+    )
+    numbered = flagged.join(carry_count, keys).withColumn(
+        "_episode",
+        F.col("_carry_opens") + F.sum("_open").over(local.rowsBetween(Window.unboundedPreceding, 0)),
     )
     return numbered.groupBy("patient_id", "_episode").agg(
         F.min(F.struct("encounter_date", "encounter_id")).alias("_first"),

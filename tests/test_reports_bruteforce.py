@@ -7,6 +7,7 @@ dangling links, ties, repeated rows, nulls).
 import datetime as dt
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimlake.plans import analytics
@@ -145,3 +146,12 @@ def test_top_patients_and_first_last(spark, sample_dir):
     fl = analytics.first_last_encounters(b, 2).collect()
     assert sorted(r["encounter_id"] for r in fl if r["position"] == "head") == ids[:2]
     assert sorted(r["encounter_id"] for r in fl if r["position"] == "tail") == ids[-2:]
+
+
+@pytest.mark.parametrize("chunk_days", [1, 2, 3650])
+def test_episodes_do_not_depend_on_chunk_width(spark, odd_dir, chunk_days):
+    from claimlake import runbook
+
+    enc = runbook.silver_tables(spark, odd_dir)["silver_encounters_fact"]
+    base = sorted(tuple(r) for r in analytics.episodes_of_care(enc, chunk_days=31).collect())
+    assert sorted(tuple(r) for r in analytics.episodes_of_care(enc, chunk_days=chunk_days).collect()) == base
