@@ -42,9 +42,22 @@ def as_of_literal(as_of: str | _dt.datetime) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens_to_null(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """Null when the text equals one of ``tokens`` exactly, else the text."""
-    c = _col(c)
+    """Null when the text equals one of ``tokens`` exactly, else the text.
+
+    Given a column name, the test is written as one SQL expression, so
+    building it costs one call into the JVM however many tokens there are;
+    the optimizer turns the ``IN`` list into a hash-set lookup either way.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        text = f"CAST({name} AS STRING)"
+        listed = ", ".join(_sql_text(t) for t in tokens)
+        return F.expr(f"CASE WHEN {text} IN ({listed}) THEN NULL ELSE {text} END")
     return F.when(~c.isin(*tokens) | c.isNull(), c)
 
 

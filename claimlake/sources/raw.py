@@ -78,12 +78,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 def as_text(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Every column as text; integers as decimal text; null tokens as null."""
-    cols: list[Column] = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if not isinstance(field.dataType, T.StringType):
-            c = c.cast("string")
-        cols.append(null_tokens_to_null(c, tokens).alias(field.name))
+    cols: list[Column] = [null_tokens_to_null(field.name, tokens).alias(field.name) for field in df.schema.fields]
     return df.select(*cols)
 
 
