@@ -8,7 +8,7 @@ reason)``; only those few rows and row counts pass through the driver.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,52 +95,73 @@ def _read_layer(lake: Lake, layer: str, names: Iterable[str], only: set[str] | N
     return out
 
 
+class LazyTables(Mapping):
+    """A read-only mapping that builds each table on first access, then keeps it."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame | None]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame | None] = {}
+
+    def __getitem__(self, name: str) -> DataFrame | None:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 def silver_builders(
-    bronze: dict[str, DataFrame | None], as_of: str | _dt.datetime
+    bronze: Mapping[str, DataFrame | None], as_of: str | _dt.datetime
 ) -> dict[str, Callable[[], DataFrame | None]]:
-    """Lazy builders of the five silver tables from bronze inputs."""
-    b = {n: bronze.get(SOURCES[n].table) for n in SOURCE_ORDER}
+    """Lazy builders of the five silver tables from bronze inputs.
 
-    def need(*names: str) -> bool:
-        return all(b[n] is not None for n in names)
+    ``bronze`` maps bronze table names to DataFrames (None when absent); it
+    is only read when a builder runs, so a lazy mapping keeps unused inputs
+    unread.
+    """
 
-    def empty_like_payers() -> DataFrame:
-        spark = next(v for v in b.values() if v is not None).sparkSession
-        return spark.createDataFrame([], "payer_id string, payer_name string")
+    def b(name: str) -> DataFrame | None:
+        return bronze.get(SOURCES[name].table)
+
+    def spark_of(*names: str) -> SparkSession:
+        return next(b(n) for n in names if b(n) is not None).sparkSession
+
+    def patients() -> DataFrame | None:
+        if b("patients") is None:
+            return None
+        spark = spark_of("patients")
+        enc = b("encounters")
+        if enc is None:
+            enc = spark.createDataFrame([], "patient_id string, encounter_id string, encounter_date string, payer_id string")
+        pay = b("payers")
+        if pay is None:
+            pay = spark.createDataFrame([], "payer_id string, payer_name string")
+        return silver.silver_patients_dim(b("patients"), enc, pay, as_of)
+
+    def claims() -> DataFrame | None:
+        if b("claims") is None:
+            return None
+        tx = b("claims_transactions")
+        if tx is None:
+            tx = spark_of("claims").createDataFrame(
+                [], "claim_id string, transaction_amount string, payments string, outstanding string"
+            )
+        return silver.silver_claims_fact(b("claims"), tx, as_of)
 
     return {
-        "silver_patients_dim": lambda: silver.silver_patients_dim(
-            b["patients"],
-            b["encounters"]
-            if b["encounters"] is not None
-            else b["patients"].sparkSession.createDataFrame(
-                [], "patient_id string, encounter_id string, encounter_date string, payer_id string"
-            ),
-            b["payers"] if b["payers"] is not None else empty_like_payers(),
-            as_of,
-        )
-        if need("patients")
-        else None,
-        "silver_claims_fact": lambda: silver.silver_claims_fact(
-            b["claims"],
-            b["claims_transactions"]
-            if b["claims_transactions"] is not None
-            else b["claims"].sparkSession.createDataFrame(
-                [], "claim_id string, transaction_amount string, payments string, outstanding string"
-            ),
-            as_of,
-        )
-        if need("claims")
-        else None,
-        "silver_claims_transactions_fact": lambda: silver.silver_claims_transactions_fact(
-            b["claims_transactions"], as_of
-        )
-        if need("claims_transactions")
-        else None,
-        "silver_encounters_fact": lambda: silver.silver_encounters_fact(b["encounters"], as_of)
-        if need("encounters")
-        else None,
-        "silver_payers_dim": lambda: silver.silver_payers_dim(b["payers"], as_of) if need("payers") else None,
+        "silver_patients_dim": patients,
+        "silver_claims_fact": claims,
+        "silver_claims_transactions_fact": lambda: None
+        if b("claims_transactions") is None
+        else silver.silver_claims_transactions_fact(b("claims_transactions"), as_of),
+        "silver_encounters_fact": lambda: None
+        if b("encounters") is None
+        else silver.silver_encounters_fact(b("encounters"), as_of),
+        "silver_payers_dim": lambda: None if b("payers") is None else silver.silver_payers_dim(b("payers"), as_of),
     }
 
 

@@ -44,28 +44,40 @@ def bronze(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return bronze_table(spark, path, name, AS_OF, DEFAULT_LOADER)
 
 
-def silver_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The five silver tables as built from the raw extracts (lazy, unvalidated)."""
-    b = {SOURCES[n].table: bronze(spark, raw_dir, n) for n in SOURCE_ORDER}
-    return {name: build() for name, build in jobs.silver_builders(b, AS_OF).items()}
+def silver_tables(spark: SparkSession, raw_dir: str) -> jobs.LazyTables:
+    """The five silver tables as built from the raw extracts (unvalidated).
+
+    Tables, and the raw extracts behind them, are only read when a job asks
+    for them.
+    """
+    b = jobs.LazyTables(
+        {SOURCES[n].table: (lambda n=n: bronze(spark, raw_dir, n)) for n in SOURCE_ORDER}
+    )
+    return jobs.LazyTables(jobs.silver_builders(b, AS_OF))
 
 
-def gold_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """The five marts as built from the silver tables as built (lazy)."""
+def gold_tables(spark: SparkSession, raw_dir: str) -> jobs.LazyTables:
+    """The five marts as built from the silver tables as built."""
     s = silver_tables(spark, raw_dir)
-    return {
-        "gold_patient_monthly_summary": gold.gold_patient_monthly_summary(
-            s["silver_claims_fact"], s["silver_patients_dim"], AS_OF
-        ),
-        "gold_payer_performance": gold.gold_payer_performance(
-            s["silver_claims_fact"], s["silver_patients_dim"], AS_OF
-        ),
-        "gold_encounter_summary": gold.gold_encounter_summary(
-            s["silver_encounters_fact"], s["silver_claims_fact"], AS_OF
-        ),
-        "gold_procedure_analysis": gold.gold_procedure_analysis(s["silver_claims_transactions_fact"], AS_OF),
-        "gold_provider_activity_summary": gold.gold_provider_activity_summary(s["silver_encounters_fact"], AS_OF),
-    }
+    return jobs.LazyTables(
+        {
+            "gold_patient_monthly_summary": lambda: gold.gold_patient_monthly_summary(
+                s["silver_claims_fact"], s["silver_patients_dim"], AS_OF
+            ),
+            "gold_payer_performance": lambda: gold.gold_payer_performance(
+                s["silver_claims_fact"], s["silver_patients_dim"], AS_OF
+            ),
+            "gold_encounter_summary": lambda: gold.gold_encounter_summary(
+                s["silver_encounters_fact"], s["silver_claims_fact"], AS_OF
+            ),
+            "gold_procedure_analysis": lambda: gold.gold_procedure_analysis(
+                s["silver_claims_transactions_fact"], AS_OF
+            ),
+            "gold_provider_activity_summary": lambda: gold.gold_provider_activity_summary(
+                s["silver_encounters_fact"], AS_OF
+            ),
+        }
+    )
 
 
 # -- bronze -------------------------------------------------------------------
