@@ -329,27 +329,28 @@ def episodes_of_care(
 
 
 # -- robust statistics -------------------------------------------------------------
-def exact_group_median(values: DataFrame, key: str, value: str, out: str) -> DataFrame:
+def exact_group_median(values: DataFrame, key: str | Sequence[str], value: str, out: str) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values).
 
     Rows are first reduced to (key, value, multiplicity), so a key holding a
     large share of the rows costs one row per distinct value, not per row;
     positions are then found from running counts over those distinct values.
     """
-    counted = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_m"))
-    w = Window.partitionBy(key).orderBy(value)
+    keys = [key] if isinstance(key, str) else list(key)
+    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_m"))
+    w = Window.partitionBy(*keys).orderBy(value)
     cum = counted.withColumn("_cum", F.sum("_m").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "_n", F.sum("_m").over(Window.partitionBy(key))
+        "_n", F.sum("_m").over(Window.partitionBy(*keys))
     )
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     prev = F.col("_cum") - F.col("_m")
     picked = cum.select(
-        key,
+        *keys,
         F.when((prev < lo) & (lo <= F.col("_cum")), F.col(value)).alias("_lo"),
         F.when((prev < hi) & (hi <= F.col("_cum")), F.col(value)).alias("_hi"),
     )
-    return picked.groupBy(key).agg(((F.max("_lo") + F.max("_hi")) / 2).alias(out))
+    return picked.groupBy(*keys).agg(((F.max("_lo") + F.max("_hi")) / 2).alias(out))
 
 
 def charge_outliers_by_procedure(transactions: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -447,3 +448,32 @@ def care_network_components(encounters: DataFrame) -> DataFrame:
     labels = connected_components(encounters, "patient_id", "provider_id")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_patients"))
     return labels.join(sizes, "component").select("patient_id", "component", "component_patients")
+
+
+def payer_days_to_payment(claims: DataFrame, patients: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per payer: claims that received a payment, and the exact median and
+    average whole days from claim start to the claim's first payment.
+
+    Payments are silver ledger rows of type PAYMENT; each claim takes its
+    patient's current payer as in the payer performance mart.  The first
+    payment per claim is a grouped minimum, reduced map-side.
+    """
+    first_paid = (
+        transactions.where(F.col("transaction_type") == "PAYMENT")
+        .groupBy("claim_id")
+        .agg(F.min("transaction_date").alias("_first_payment"))
+    )
+    lags = claims_with_payer(claims, patients).join(first_paid, "claim_id").select(
+        "payer_id",
+        "payer_name",
+        "claim_id",
+        F.timestamp_diff("DAY", F.col("claim_start_date"), F.col("_first_payment")).cast("long").alias("_days"),
+    )
+    stats = lags.groupBy("payer_id", "payer_name").agg(
+        F.count_distinct("claim_id").alias("paid_claims"),
+        F.avg("_days").alias("avg_days_to_payment"),
+    )
+    median = exact_group_median(lags, ["payer_id", "payer_name"], "_days", "median_days_to_payment")
+    return stats.join(median, ["payer_id", "payer_name"]).select(
+        "payer_id", "payer_name", "paid_claims", "median_days_to_payment", "avg_days_to_payment"
+    )

@@ -425,6 +425,21 @@ SELECT CAST(c.i AS VARCHAR) || '_' || encounter_id AS encounter_id,
 FROM described, range(1, 101) AS c(i)
 WHERE description = 'Patient-initiated visit' AND encounter_type = 'OUTPATIENT'"""
 
+DAYS_TO_PAYMENT_SQL = f"""
+WITH {SILVER_CLAIMS_CTE.strip()}, {SILVER_PATIENTS_CTE.strip()}, {SILVER_TRANSACTIONS_CTE.strip()},
+first_paid AS (
+  SELECT claim_id, min(transaction_date) AS fp FROM silver_tx WHERE transaction_type = 'PAYMENT' GROUP BY 1
+),
+lags AS (
+  SELECT coalesce(p.payer_id, 'UNASSIGNED') AS payer_id, coalesce(p.payer_name, 'Self-Pay / Unspecified') AS payer_name,
+         c.claim_id, {whole_days('c.claim_start_date', 'f.fp')} AS d
+  FROM silver_claims c JOIN first_paid f ON f.claim_id = c.claim_id
+  LEFT JOIN silver_pat p ON p.patient_id = c.patient_id
+)
+SELECT payer_id, payer_name, count(DISTINCT claim_id) AS paid_claims,
+       CAST(quantile_cont(d, 0.5) AS DOUBLE) AS median_days_to_payment, avg(d) AS avg_days_to_payment
+FROM lags GROUP BY 1, 2"""
+
 ORACLE_SQL: dict[str, str] = {
     "silver_payers_dim": SILVER_PAYERS_SQL,
     "silver_claims_transactions_fact": SILVER_TRANSACTIONS_SQL,
@@ -454,4 +469,5 @@ ORACLE_SQL: dict[str, str] = {
     "first_last_rows": FIRST_LAST_SQL,
     "augment_payers": AUGMENT_PAYERS_SQL,
     "filter_equals": FILTER_EQUALS_SQL,
+    "payer_days_to_payment": DAYS_TO_PAYMENT_SQL,
 }

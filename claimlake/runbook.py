@@ -340,6 +340,14 @@ def approx_distinct_patients_by_month(spark: SparkSession, raw_dir: str) -> Data
     return analytics.approx_distinct_patients_by_month(silver_tables(spark, raw_dir)["silver_claims_fact"])
 
 
+def payer_days_to_payment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Claims paid and days from claim start to first payment, per payer."""
+    s = silver_tables(spark, raw_dir)
+    return analytics.payer_days_to_payment(
+        s["silver_claims_fact"], s["silver_patients_dim"], s["silver_claims_transactions_fact"]
+    )
+
+
 def transfer_chain_roots(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Root row and depth of every ledger row's balance-transfer chain."""
     return analytics.transfer_chain_roots(bronze(spark, raw_dir, "claims_transactions"))

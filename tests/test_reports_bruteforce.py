@@ -155,3 +155,28 @@ def test_episodes_do_not_depend_on_chunk_width(spark, odd_dir, chunk_days):
     enc = runbook.silver_tables(spark, odd_dir)["silver_encounters_fact"]
     base = sorted(tuple(r) for r in analytics.episodes_of_care(enc, chunk_days=31).collect())
     assert sorted(tuple(r) for r in analytics.episodes_of_care(enc, chunk_days=chunk_days).collect()) == base
+
+
+def test_days_to_payment_matches_python(spark, odd_dir):
+    from claimlake import runbook
+
+    s = runbook.silver_tables(spark, odd_dir)
+    got = {(r["payer_id"], r["payer_name"]): (r["paid_claims"], r["median_days_to_payment"], r["avg_days_to_payment"])
+           for r in analytics.payer_days_to_payment(s["silver_claims_fact"], s["silver_patients_dim"],
+                                                     s["silver_claims_transactions_fact"]).collect()}
+    payers = {r["patient_id"]: (r["payer_id"], r["payer_name"]) for r in s["silver_patients_dim"].collect()}
+    first = {}
+    for r in s["silver_claims_transactions_fact"].where("transaction_type = 'PAYMENT'").collect():
+        first[r["claim_id"]] = min(first.get(r["claim_id"], r["transaction_date"]), r["transaction_date"])
+    lags = {}
+    for c in s["silver_claims_fact"].collect():
+        if c["claim_id"] in first:
+            pid, pname = payers.get(c["patient_id"], (None, None))
+            key = (pid or "UNASSIGNED", pname or "Self-Pay / Unspecified")
+            delta = first[c["claim_id"]] - c["claim_start_date"]
+            days = int(delta.total_seconds() / 86400) if delta.total_seconds() >= 0 else -int(-delta.total_seconds() / 86400)
+            lags.setdefault(key, []).append(days)
+    want = {k: (len(v), float(statistics.median(v)), sum(v) / len(v)) for k, v in lags.items()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][0] == want[k][0] and got[k][1] == want[k][1] and abs(got[k][2] - want[k][2]) < 1e-9
