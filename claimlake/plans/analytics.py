@@ -329,18 +329,37 @@ def episodes_of_care(
 
 
 # -- robust statistics -------------------------------------------------------------
-def exact_group_median(values: DataFrame, key: str | Sequence[str], value: str, out: str) -> DataFrame:
+def exact_group_median(
+    values: DataFrame, key: str | Sequence[str], value: str, out: str, chunks: int = 64
+) -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values).
 
-    Rows are first reduced to (key, value, multiplicity), so a key holding a
-    large share of the rows costs one row per distinct value, not per row;
-    positions are then found from running counts over those distinct values.
+    Rows are first reduced to (key, value, multiplicity), so repeated values
+    cost one row.  Each key's distinct values are then cut into ``chunks``
+    ordered chunks at approximate quantile boundaries; running counts are
+    taken inside each chunk and completed by a carry-in of the counts of the
+    key's earlier chunks.  The boundaries only balance the chunks, the
+    positions stay exact, and a key holding a large share of the rows is
+    ranked in many small pieces instead of one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_m"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    cum = counted.withColumn("_cum", F.sum("_m").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "_n", F.sum("_m").over(Window.partitionBy(*keys))
+    counted = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_m"))
+    if chunks > 1:
+        fractions = [i / chunks for i in range(1, chunks)]
+        bounds = counted.groupBy(*keys).agg(F.percentile_approx(value, fractions, 1000).alias("_bounds"))
+        chunked = counted.join(bounds, keys).withColumn(
+            "_chunk", F.size(F.filter("_bounds", lambda b: b <= F.col(value)))
+        ).drop("_bounds")
+    else:
+        chunked = counted.withColumn("_chunk", F.lit(0))
+    per_chunk = chunked.groupBy(*keys, "_chunk").agg(F.sum("_m").alias("_chunk_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.withColumn("_before", F.coalesce(F.sum("_chunk_rows").over(earlier), F.lit(0))).withColumn(
+        "_n", F.sum("_chunk_rows").over(Window.partitionBy(*keys))
+    )
+    local = Window.partitionBy(*keys, "_chunk").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = chunked.join(carry.drop("_chunk_rows"), [*keys, "_chunk"]).withColumn(
+        "_cum", F.col("_before") + F.sum("_m").over(local)
     )
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1

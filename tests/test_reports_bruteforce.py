@@ -180,3 +180,20 @@ def test_days_to_payment_matches_python(spark, odd_dir):
     assert set(got) == set(want)
     for k in want:
         assert got[k][0] == want[k][0] and got[k][1] == want[k][1] and abs(got[k][2] - want[k][2]) < 1e-9
+
+
+@pytest.mark.parametrize("chunks", [1, 3, 64])
+def test_exact_median_does_not_depend_on_chunks(spark, chunks):
+    import random
+
+    rng = random.Random(chunks)
+    # made-up values: one hot key with many repeats, small keys, an even-sized key and nulls
+    rows = [("hot", float(rng.randint(0, 300))) for _ in range(5000)] + [("one", 7.0), ("two", 1.0), ("two", 4.0)]
+    rows += [("even", float(v)) for v in (5, 1, 9, 3)] + [("nulls", None), ("nulls", 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["m"] for r in analytics.exact_group_median(df, "k", "v", "m", chunks).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        vals = [v for kk, v in rows if kk == k and v is not None]
+        want[k] = float(statistics.median(vals))
+    assert got == want
