@@ -35,8 +35,9 @@ class Lake:
         return bool(fs.exists(p))
 
     def exists(self, layer: str, name: str) -> bool:
-        """True when a completed write of the table is present."""
-        return self.path_exists(self.path(layer, name) + "/_SUCCESS")
+        """True when a completed batch write, or a streaming file sink's log, is present."""
+        base = self.path(layer, name)
+        return self.path_exists(base + "/_SUCCESS") or self.path_exists(base + "/_spark_metadata")
 
     # -- reading and writing ------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:

@@ -129,3 +129,18 @@ def test_claim_refresh_equals_a_full_build(spark, odd_dir):
     final = incremental.refresh_claims(lake, claims, batches[1], 1)
     want = runbook.silver_tables(spark, odd_dir)["silver_claims_fact"]
     assert bag(final) == bag(want, final.columns)
+
+
+def test_streamed_bronze_feeds_the_silver_job(spark, sample_dir):
+    from claimlake.plans import jobs
+
+    lake = Lake(spark, tempfile.mkdtemp(prefix="stream-silver-"))
+    landing = f"{lake.root}/landing"
+    raw = spark.read.parquet(f"{sample_dir}/claims_transactions.parquet")
+    raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns]).write.parquet(landing)
+    sj.ingest_bronze_stream(spark, landing, lake)
+    assert lake.exists("bronze", "bronze_claims_transactions")
+    report = {r["table"]: r for r in jobs.run_silver(spark, lake).collect()}
+    assert report["silver_claims_transactions_fact"]["status"] == "published"
+    want = silver.silver_claims_transactions_fact(runbook.bronze(spark, sample_dir, "claims_transactions"))
+    assert bag(lake.read("silver", "silver_claims_transactions_fact")) == bag(want)
