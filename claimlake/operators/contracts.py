@@ -219,11 +219,19 @@ def publish_if_valid(
     check passed, so a failed table leaves the previous version in place.
     Returns the verdict and the staged rows (None when there was no input).
     """
+    verdict, staged, _ = stage_validate_publish(df, contract, lake, layer, name)
+    return verdict, staged
+
+
+def stage_validate_publish(
+    df: DataFrame | None, contract: Contract, lake: Lake, layer: str, name: str | None = None
+) -> tuple[Verdict, DataFrame | None, str | None]:
+    """``publish_if_valid`` that also returns the staging folder it created."""
     name = name or contract.table
     if df is None:
-        return Verdict(contract.table, False, 0, "missing input"), None
+        return Verdict(contract.table, False, 0, "missing input"), None, None
     staged, staged_path = lake.stage(df, layer, name)
     verdict = validate_contract(staged, contract)
     if verdict.passed:
         lake.publish(staged, layer, name)
-    return verdict, staged
+    return verdict, staged, staged_path

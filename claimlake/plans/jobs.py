@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake import DEFAULT_AS_OF, DEFAULT_LOADER
-from claimlake.operators.contracts import publish_if_valid
+from claimlake.operators.contracts import stage_validate_publish
 from claimlake.plans import gold, silver
 from claimlake.sources.bronze import SOURCE_ORDER, SOURCES, bronze_table
 from claimlake.sources.lake import Lake
@@ -172,7 +172,9 @@ def _publish_all(
     for name, build in builders.items():
         try:
             df = build()
-            verdict, _ = publish_if_valid(df, contracts[name], lake, layer, name)
+            verdict, _, staged_path = stage_validate_publish(df, contracts[name], lake, layer, name)
+            if staged_path is not None:
+                lake.drop_staging(staged_path)
             rows.append(
                 ReportRow(name, "published" if verdict.passed else "failed", verdict.rows, verdict.reason)
             )

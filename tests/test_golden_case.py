@@ -94,3 +94,13 @@ def test_rerun_changes_nothing(spark, refreshed):
     jobs.full_refresh(spark, raw, lake, AS_OF).collect()
     after = {n: sorted(map(tuple, lake.read("gold", n).collect())) for n in before}
     assert before == after
+
+
+def test_layer_jobs_leave_no_staged_copies(refreshed):
+    import os
+
+    lake, _ = refreshed
+    staged = []
+    for root, dirs, files in os.walk(os.path.join(lake.root, "_staging")):
+        staged += [f for f in files if f.endswith(".parquet")]
+    assert staged == []
