@@ -21,7 +21,6 @@ from claimlake.sources.bronze import SOURCE_ORDER, SOURCES, bronze_table
 from claimlake.sources.lake import Lake
 
 REPORT_SCHEMA = "table string, status string, rows bigint, reason string"
-FULL_REPORT_SCHEMA = "layer string, table string, status string, rows bigint, reason string"
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
