@@ -62,14 +62,13 @@ class Factors:
                 raise ValueError(f"copy factor for {name} must be at least 1")
 
 
-def _spread(df: DataFrame, n: int) -> int:
-    """Blocks to cut ``n`` copies into: one per shuffle partition, at most ``n``."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(n, parts))
+def _parallelism(df: DataFrame) -> int:
+    """Target number of tasks for generating copies: the shuffle partition count."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def _copies(df: DataFrame, n: int, spread: bool) -> DataFrame:
-    return replicate(df, n, _spread(df, n) if spread else 1)
+    return replicate(df, n, _parallelism(df) if spread else 1)
 
 
 def augment_payers(payers: DataFrame, n: int = PAYER_COPIES) -> DataFrame:

@@ -50,7 +50,8 @@ def test_replicate_spreads_without_changing_rows(spark):
 
     one = bag(replicate(df, 25, 1))
     many = bag(replicate(df, 25, 7))
-    assert one == many and len(one) == 75
+    wide = bag(replicate(df.repartition(3), 25, 400))
+    assert one == many == wide and len(one) == 75
     with pytest.raises(ValueError):
         replicate(df, 0)
 
