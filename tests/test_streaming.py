@@ -144,3 +144,20 @@ def test_streamed_bronze_feeds_the_silver_job(spark, sample_dir):
     assert report["silver_claims_transactions_fact"]["status"] == "published"
     want = silver.silver_claims_transactions_fact(runbook.bronze(spark, sample_dir, "claims_transactions"))
     assert bag(lake.read("silver", "silver_claims_transactions_fact")) == bag(want)
+
+
+def test_bronze_ingest_from_landed_csv(spark, odd_dir):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="stream-csv-"))
+    landing = f"{lake.root}/landing"
+    raw = spark.read.parquet(f"{odd_dir}/claims_transactions.parquet")
+    text = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
+    (
+        text.repartition(3)
+        .write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(landing)
+    )
+    got = sj.ingest_bronze_stream(spark, landing, lake, fmt="csv")
+    assert bag(got) == bag(runbook.bronze(spark, odd_dir, "claims_transactions"))
