@@ -197,3 +197,18 @@ def test_exact_median_does_not_depend_on_chunks(spark, chunks):
         vals = [v for kk, v in rows if kk == k and v is not None]
         want[k] = float(statistics.median(vals))
     assert got == want
+
+
+def test_infer_types_picks_the_narrowest_fit(spark):
+    # made-up text columns, one per expected type, with nulls mixed in
+    rows = [
+        ("1", "1.5", "2023-01-01 10:00:00", "true", "abc", None, "007"),
+        ("-20", "2", "2023-02-03", "False", "12", None, "7"),
+        (None, "-3.25e2", None, None, None, None, "x7"),
+    ]
+    df = spark.createDataFrame(rows, "i string, d string, t string, b string, s string, n string, z string")
+    got = {r["column"]: (r["inferred_type"], r["non_null_values"]) for r in analytics.infer_types(df, "t").collect()}
+    assert got == {
+        "i": ("bigint", 2), "d": ("double", 3), "t": ("timestamp", 2), "b": ("boolean", 2),
+        "s": ("string", 2), "n": ("string", 0), "z": ("string", 3),
+    }
