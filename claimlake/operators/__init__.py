@@ -1,0 +1 @@
+"""Reusable operators: relational building blocks, table contracts and iterative graph operators."""

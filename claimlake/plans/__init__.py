@@ -1,0 +1 @@
+"""The layers, layer jobs, reports, load-test copies, tuning workload and learned reports."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing folders and incremental merges of numbered batches."""
