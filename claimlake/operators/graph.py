@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimlake.session import cut_lineage
 
 
-def chain_roots(rows: DataFrame, node: str, link: str, max_rounds: int = 64) -> DataFrame:
+def chain_roots(rows: DataFrame, node: str, link: str) -> DataFrame:
     """Follows ``link`` -> ``node`` references to the end of each chain.
 
     ``rows`` has one row per ``node`` with the ``link`` it points to (null
@@ -37,9 +37,7 @@ def chain_roots(rows: DataFrame, node: str, link: str, max_rounds: int = 64) ->
     )
     state = cut_lineage(state)
     pending = state.where(F.col("root").isNull()).count()
-    rounds = 0
-    while pending > 0 and rounds < max_rounds:
-        rounds += 1
+    while pending > 0:
         target = state.select(
             F.col("id").alias("_t_id"),
             F.col("ptr").alias("_t_ptr"),
@@ -65,29 +63,56 @@ def chain_roots(rows: DataFrame, node: str, link: str, max_rounds: int = 64) ->
     )
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """Smallest ``left`` node of each connected component of a bipartite graph.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Smallest node that each node of an undirected graph can reach.
 
-    ``edges`` links ``left`` nodes (labelled) to ``right`` nodes (shared
-    hubs).  Each round gives every hub the smallest label among its left
-    nodes and every left node the smallest label among its hubs; labels only
-    decrease, and rounds stop when none changes.  Both steps are grouped
-    minima with map-side partial aggregation, so a hub with many edges costs
-    one partial row per task.  Returns ``left, component``.
+    ``edges`` has one row per link; both columns name nodes of the same kind,
+    and a link from a node to itself only makes the node known.  Links with a
+    null end are ignored.  Every round attaches the neighbours of a node to
+    the smallest of them, first the larger neighbours and then the smaller
+    ones, so trees flatten into stars: long chains need a number of rounds
+    that grows with the logarithm of their length.  Rounds go on until the
+    links stay the same.  Minima are grouped aggregates with map-side partial
+    results, joined back by node, so a node with very many links is split
+    like any skewed join key.  Returns ``node, component``.
     """
-    e = cut_lineage(edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct())
-    labels = cut_lineage(e.select(left).distinct().withColumn("component", F.col(left)))
-    for _ in range(max_rounds):
-        hub = e.join(labels, left).groupBy(right).agg(F.min("component").alias("_hub"))
-        pulled = e.join(hub, right).groupBy(left).agg(F.min("_hub").alias("_new"))
-        updated = labels.join(pulled, left, "left").select(
-            left,
-            F.least(F.col("component"), F.coalesce(F.col("_new"), F.col("component"))).alias("component"),
-            (F.col("_new") < F.col("component")).alias("_changed"),
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    links = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where(
+        F.col("u").isNotNull() & F.col("v").isNotNull()
+    )
+    links = cut_lineage(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    loops = links.where(F.col("u") == F.col("v")).select("u")
+    stars = links.where(F.col("u") != F.col("v"))
+    before = _digest(stars)
+    while before[0] > 0:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        stars = cut_lineage(larger.distinct())
+        least = stars.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = stars.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        stars = cut_lineage(smaller.unionByName(least.withColumnRenamed("m", "v")).distinct())
+        after = _digest(stars)
+        if after == before:
             break
-    return labels
+        before = after
+    found = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    alone = stars.select("v").unionByName(loops.withColumnRenamed("u", "v")).select(F.col("v").alias("node"), F.col("v").alias("component"))
+    return found.unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def _digest(links: DataFrame) -> tuple[int, int]:
+    """Row count and order-free hash of a set of links."""
+    row = links.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x")).first()
+    return row["n"], row["x"] or 0
+
+
+def linked_through(edges: DataFrame, node: str, hub: str) -> DataFrame:
+    """Links every ``node`` to the smallest node that shares a ``hub`` with it.
+
+    Two nodes are in one component of the result exactly when shared hubs
+    connect them, and there are no more rows than ``edges`` has.  Returns
+    ``node, least``.
+    """
+    known = edges.select(F.col(node).alias("node"), F.col(hub).alias("hub")).where(F.col("node").isNotNull() & F.col("hub").isNotNull())
+    least = known.groupBy("hub").agg(F.min("node").alias("least"))
+    return known.join(least, "hub").select("node", "least").distinct()

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from claimlake import DEFAULT_AS_OF
 from claimlake.functions import as_of_literal, exact_sum, exact_sum_or_zero, safe_ratio, year_month
+from claimlake.operators.graph import connected_components, linked_through
 from claimlake.operators.relational import head_tail, range_join, table_shapes, union_all
 from claimlake.plans.gold import UNASSIGNED_PAYER, charges, claims_with_payer, encounter_claim_pairs
+from claimlake.session import cut_lineage
 
 __all__ = ["table_shapes"]
 
@@ -462,9 +464,8 @@ def transfer_chain_roots(bronze_transactions: DataFrame) -> DataFrame:
 
 def care_network_components(encounters: DataFrame) -> DataFrame:
     """Patients linked through shared providers, labelled by their smallest patient id."""
-    from claimlake.operators.graph import connected_components
-
-    labels = connected_components(encounters, "patient_id", "provider_id")
+    shared = linked_through(encounters, "patient_id", "provider_id")
+    labels = cut_lineage(connected_components(shared, "node", "least").withColumnRenamed("node", "patient_id"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_patients"))
     return labels.join(sizes, "component").select("patient_id", "component", "component_patients")
 

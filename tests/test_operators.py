@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from claimlake.operators import relational as R
+from claimlake.operators.graph import connected_components
 
 
 def bag(df):
@@ -77,3 +78,9 @@ def test_head_tail_with_few_rows(spark):
     assert got == [("head", "a"), ("head", "a"), ("tail", "a"), ("tail", "b")]
     one = spark.createDataFrame([("z",)], "k string")
     assert sorted((r["position"], r["k"]) for r in R.head_tail(one, "k", 2).collect()) == [("head", "z"), ("tail", "z")]
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(500).selectExpr("id as a", "id + 1 as b").unionByName(spark.createDataFrame([(900, 900), (None, 3)], "a long, b long"))
+    got = {r["node"]: r["component"] for r in connected_components(chain, "a", "b").collect()}
+    assert got == {i: 0 for i in range(501)} | {900: 900}
