@@ -15,4 +15,5 @@ def restored(df: DataFrame, **added: Column) -> DataFrame:
     """The columns of ``row`` followed by ``added``; an added column takes the place of one with its name."""
     taken = {name.lower() for name in added}
     own = [F.col("row")[c].alias(c) for c in df.schema["row"].dataType.names if c.lower() not in taken]
-    return df.select(*own, *[c.alias(name) for name, c in added.items()])
+    ready = df.select("row", *[c.alias(f"added_{k}") for k, c in enumerate(added.values())])  # before any own name can hide one of df's
+    return ready.select(*own, *[F.col(f"added_{k}").alias(name) for k, name in enumerate(added)])
