@@ -24,6 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.llm.rows import pass_few_texts
+
 #: How byte-level tokenizers cut text before merging.  White space is spelled out because
 #: ``\s`` would also take four control characters.
 PIECES = (
@@ -33,7 +35,7 @@ PIECES = (
 #: The same rule for texts of ASCII characters only, which a simpler pattern splits faster.
 ASCII_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 #: Distinct pieces whose ids a task remembers, and the longest such piece.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 64
+REMEMBERED, REMEMBERED_CHARS = 250_000, 64
 LONG_TEXT = 1 << 20
 
 
@@ -91,7 +93,7 @@ class BytePairCodec:
         for t, n in order.items():
             self.matcher.add_word(t, n)
         self.matcher.make_automaton()
-        self.compatible = functools.lru_cache(1 << 18)(self._compatible)
+        self.compatible = functools.lru_cache(1 << 16)(self._compatible)
 
     def _index_offsets(self) -> None:
         """One buffer with the bytes of all tokens, and where each id starts in it."""
@@ -191,6 +193,7 @@ def _codec(spec: str) -> BytePairCodec:
 
 def load(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Reads a tokenizer file on the driver and sends its text, a few MB, to the executors."""
+    pass_few_texts(spark)
     with open(path or default_tokenizer(), encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 

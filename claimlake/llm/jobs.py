@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.llm import bpe, html_text, language, line_dedup, mixing, outliers, packing, sharding, simhash
+from claimlake.llm.rows import pass_few_texts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +81,7 @@ def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
+    pass_few_texts(spark)
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     texts = pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

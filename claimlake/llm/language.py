@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.llm.rows import pass_few_texts
+
 #: Language codes by family; a code that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "lb", "nb", "nl", "nn", "no", "sv"),
@@ -158,6 +160,7 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageMod
     Rows without text or language teach nothing; None without any others.
     Which documents are drawn depends on a hash of doc_id and text only.
     """
+    pass_few_texts(labelled.sparkSession)
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:

@@ -25,7 +25,7 @@ BINS = 1 << BIN_BITS
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Steps of the random walks that are worked out ahead.
 STEPS = 680
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class _Hashes(dict):

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.llm.rows import pass_few_texts
 from claimlake.llm.words import word_blocks
 from claimlake.operators.graph import connected_components
 from claimlake.session import cut_lineage
@@ -176,6 +177,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     are linked like any others.  Copies meet as one fingerprint before any
     comparison.  A null doc_id never names a component that has another.
     """
+    pass_few_texts(docs.sparkSession)
     prints = cut_lineage(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")))
     distinct = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("least")))
     components = connected_components(links_within(distinct.select("fp"), radius), "a", "b")
