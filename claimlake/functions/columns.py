@@ -26,9 +26,9 @@ _EXACT = f"decimal(38,{AMOUNT_SCALE})"
 # +hh:mm / -hh:mm offset.
 _ISO_TS = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(Z|[+-]\d{2}:\d{2})?)?\z"
 )
-_AMOUNT = r"^[+-]?\d+(\.\d+)?$"
+_AMOUNT = r"^[+-]?\d+(\.\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:

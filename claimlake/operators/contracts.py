@@ -212,12 +212,12 @@ def validate_contract(df: DataFrame, contract: Contract, sample_size: int = 5) -
 def publish_if_valid(
     df: DataFrame | None, contract: Contract, lake: Lake, layer: str, name: str | None = None
 ) -> tuple[Verdict, DataFrame | None]:
-    """Stages, validates and publishes a table all or nothing.
+    """Stores, validates and publishes a table all or nothing.
 
-    The plan runs once, into a staging folder; validation reads the staged
-    files and publishing copies them over the live table only when every
-    check passed, so a failed table leaves the previous version in place.
-    Returns the verdict and the staged rows (None when there was no input).
+    The plan runs once, into a new version of the table; the version counts
+    only when every check passed, so a failed table leaves the previous one in
+    place.  Returns the verdict and the stored rows (None when there was no
+    input).
     """
     verdict, staged, _ = stage_validate_publish(df, contract, lake, layer, name)
     return verdict, staged
@@ -226,12 +226,16 @@ def publish_if_valid(
 def stage_validate_publish(
     df: DataFrame | None, contract: Contract, lake: Lake, layer: str, name: str | None = None
 ) -> tuple[Verdict, DataFrame | None, str | None]:
-    """``publish_if_valid`` that also returns the staging folder it created."""
+    """``publish_if_valid`` that also returns the folder of a version that failed its checks."""
     name = name or contract.table
     if df is None:
         return Verdict(contract.table, False, 0, "missing input"), None, None
-    staged, staged_path = lake.stage(df, layer, name)
-    verdict = validate_contract(staged, contract)
-    if verdict.passed:
-        lake.publish(staged, layer, name)
-    return verdict, staged, staged_path
+    staged, version = lake.stage(df, layer, name)
+    try:
+        verdict = validate_contract(staged, contract)
+        if verdict.passed:
+            lake.commit(version)
+    except Exception:
+        lake.drop_staged(version)
+        raise
+    return verdict, staged, None if verdict.passed else version

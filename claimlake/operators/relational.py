@@ -6,7 +6,6 @@ Catalyst and adaptive execution.  None of them collects rows to the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -202,29 +201,12 @@ def union_distinct(branches: Sequence[DataFrame]) -> DataFrame:
 def replicate(df: DataFrame, n: int, parallelism: int = 1) -> DataFrame:
     """Adds a ``copy`` column and emits each row once per copy 1..n.
 
-    Copies are generated, not joined.  With ``parallelism`` > 1 the input
-    (a dimension copied many times) is counted and spread over that many
-    tasks first: rows are hash-partitioned, and when there are fewer rows
-    than tasks each row's copy numbers are also cut into blocks, so the
-    shuffle moves at most max(rows, parallelism) rows and every task then
-    generates its share of the copies.  With ``parallelism`` 1 the input is
-    copied in place, without a shuffle.
+    Copies are generated, not joined.  With ``parallelism`` > 1 the rows of a
+    dimension that is copied many times are spread over that many tasks first;
+    with 1 they are copied in place, without a shuffle.
     """
     if n < 1:
         raise ValueError("the copy factor must be at least 1")
-    if parallelism <= 1:
-        return df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n))))
-    rows = max(1, df.count())
-    blocks = max(1, min(n, math.ceil(parallelism / rows)))
-    size = math.ceil(n / blocks)
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    spread_df = df.withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(
-        min(parallelism, rows * blocks), F.col("_blk"), row_hash
-    )
-    first = F.col("_blk") * size + 1
-    last = F.least((F.col("_blk") + 1) * size, F.lit(n))
-    return (
-        spread_df.where(first <= F.lit(n))
-        .withColumn("copy", F.explode(F.sequence(first, last)))
-        .drop("_blk")
-    )
+    if parallelism > 1:
+        df = df.repartition(parallelism, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimlake import DEFAULT_AS_OF
 from claimlake.functions import as_of_literal, exact_sum, exact_sum_or_zero, safe_ratio, year_month
 from claimlake.operators.graph import connected_components, linked_through
-from claimlake.operators.relational import head_tail, range_join, table_shapes, union_all
+from claimlake.operators.relational import head_tail, table_shapes, union_all
 from claimlake.plans.gold import UNASSIGNED_PAYER, charges, claims_with_payer, encounter_claim_pairs
 from claimlake.session import cut_lineage
 
@@ -231,27 +231,31 @@ def encounter_class_mix_by_payer(encounters: DataFrame) -> DataFrame:
 def readmissions_within_30_days(encounters: DataFrame, days: int = 30) -> DataFrame:
     """Inpatient stays followed by another inpatient admission within ``days`` days.
 
-    A time-bucketed range join pairs each index stay only with admissions of
-    the same patient in its window; the earliest is kept by a struct minimum.
+    Discharges and admissions of a patient are read in order, in chunks as
+    long as the window: the next admission lies in the chunk of the discharge
+    or is the first one of the chunk after it.  Of admissions at one instant
+    the smallest id counts.
     """
     rows = encounters.select("encounter_id", "patient_id", "encounter_type", "encounter_date", "discharge_date").distinct()
     inpatient = rows.where(F.col("encounter_type") == "INPATIENT")
-    index = inpatient.where(
-        F.col("discharge_date").isNotNull() & (F.col("discharge_date") >= F.col("encounter_date"))
-    ).select(
-        "encounter_id",
-        "patient_id",
-        "discharge_date",
-        (F.col("discharge_date") + F.make_dt_interval(F.lit(days))).alias("_window_end"),
-    )
-    admissions = inpatient.select(
-        "patient_id", F.col("encounter_id").alias("_r_id"), F.col("encounter_date").alias("_r_date")
-    )
-    pairs = range_join(index, admissions, "patient_id", "discharge_date", "_window_end", "_r_date").where(
-        F.col("_r_date") > F.col("discharge_date")
-    )
-    first = pairs.groupBy("encounter_id", "patient_id", "discharge_date").agg(
-        F.min(F.struct("_r_date", "_r_id")).alias("_first")
+    admission = F.struct(F.col("encounter_date").alias("_r_date"), F.col("encounter_id").alias("_r_id"))
+    admissions = inpatient.select("patient_id", F.col("encounter_date").alias("_at"), F.lit(0).alias("_order"), admission.alias("_admission"))
+    discharges = inpatient.where(F.col("discharge_date") >= F.col("encounter_date")).select(
+        "encounter_id", "patient_id", "discharge_date", F.col("discharge_date").alias("_at"), F.lit(1).alias("_order")
+    )
+    events = admissions.unionByName(discharges, allowMissingColumns=True).withColumn(
+        "_chunk", F.floor(F.datediff("_at", F.lit("1970-01-01").cast("date")) / days)
+    )
+    rest = Window.partitionBy("patient_id", "_chunk").orderBy("_at", "_order", "_admission").rowsBetween(1, Window.unboundedFollowing)
+    heads = events.groupBy("patient_id", (F.col("_chunk") - 1).alias("_chunk")).agg(F.min("_admission").alias("_head"))
+    first = (
+        events.withColumn("_next", F.first("_admission", ignorenulls=True).over(rest))
+        .where(F.col("_order") == 1)
+        .join(heads, ["patient_id", "_chunk"], "left")
+        .withColumn("_first", F.coalesce("_next", "_head"))
+        .where(F.col("_first._r_date") <= F.col("discharge_date") + F.make_dt_interval(F.lit(days)))
+        .select("encounter_id", "patient_id", "discharge_date", "_first")
+        .distinct()
     )
     return first.select(
         "encounter_id",
@@ -378,7 +382,8 @@ def charge_outliers_by_procedure(transactions: DataFrame, threshold: float = 5.0
     """Charges more than ``threshold`` median absolute deviations from their code's median."""
     c = charges(transactions).select("transaction_id", "procedure_code", "transaction_amount")
     med = exact_group_median(c, "procedure_code", "transaction_amount", "median_amount")
-    dev = c.join(med, "procedure_code").withColumn(
+    # The join leaves all charges of a code in one partition; spreading them by amount splits a code with very many.
+    dev = c.join(med, "procedure_code").repartition("procedure_code", "transaction_amount").withColumn(
         "_dev", F.abs(F.col("transaction_amount") - F.col("median_amount"))
     )
     mad = exact_group_median(dev.select("procedure_code", "_dev"), "procedure_code", "_dev", "mad")

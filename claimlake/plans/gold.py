@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake import DEFAULT_AS_OF
@@ -14,8 +14,10 @@ from claimlake.operators.relational import range_join
 from claimlake.plans.silver import DEFAULT_PAYER_NAME
 
 UNASSIGNED_PAYER = "UNASSIGNED"
-YEAR_MONTH_PATTERN = r"^\d{4}-\d{2}$"
+YEAR_MONTH_PATTERN = r"^\d{4}-\d{2}\z"
 _TS = "gold_processing_timestamp"
+EXACT = "decimal(38,10)"
+CHUNK_DAYS = 31
 
 GOLD_CONTRACTS: dict[str, Contract] = {
     "gold_patient_monthly_summary": Contract(
@@ -175,15 +177,34 @@ def gold_encounter_summary(
 ) -> DataFrame:
     """Every encounter row with the billed total of the claims it covers.
 
-    Totals are computed once per distinct encounter row and joined back, so
-    exactly repeated rows get the same total without double counting.
+    A stay's total is the patient's running billed total at its end less that
+    before its start, so no encounter meets a claim.  Totals run within
+    ``CHUNK_DAYS`` of a patient at a time and carry on from the sums of the
+    earlier chunks.  Exactly repeated rows get the same total.
     """
     keys = ["encounter_id", "patient_id", "encounter_date", "_end"]
     spans = encounters.withColumn("_end", F.coalesce(F.col("discharge_date"), as_of_literal(as_of)))
-    distinct_spans = spans.select(*keys).distinct()
-    points = claims.select("patient_id", "claim_start_date", F.col("total_billed_amount").alias("_c_billed"))
-    matched = range_join(distinct_spans, points, "patient_id", "encounter_date", "_end", "claim_start_date")
-    totals = matched.groupBy(*keys).agg(exact_sum("_c_billed").alias("total_billed_amount_encounter"))
+    stays = spans.select(*keys).distinct().where(F.col("_end") >= F.col("encounter_date"))
+    amount = F.coalesce(F.col("total_billed_amount").cast(EXACT), F.lit(0).cast(EXACT))
+    billed = claims.select("patient_id", F.col("claim_start_date").alias("_at"), F.lit(1).alias("_order"), amount.alias("_amount"))
+    # At one instant, stays that start come before the claims and stays that end after them.
+    ends = F.explode(F.array(F.struct(F.col("encounter_date").alias("_at"), F.lit(0).alias("_order")), F.struct(F.col("_end").alias("_at"), F.lit(2).alias("_order"))))
+    marks = stays.withColumn("_mark", ends).select(*keys, "_mark.*")
+    events = billed.unionByName(marks, allowMissingColumns=True).withColumn(
+        "_chunk", F.floor(F.datediff("_at", F.lit("1970-01-01").cast("date")) / CHUNK_DAYS)
+    )
+    in_order = Window.partitionBy("patient_id", "_chunk").orderBy("_at", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("patient_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = events.groupBy("patient_id", "_chunk").agg(F.sum("_amount").alias("_sum"))
+    carried = chunks.select("patient_id", "_chunk", F.sum("_sum").over(earlier).alias("_before"))
+    running = events.withColumn("_running", F.sum("_amount").over(in_order)).where(F.col("_order") != 1)
+    zero = F.lit(0).cast(EXACT)
+    so_far = F.coalesce("_running", zero) + F.coalesce("_before", zero)
+    totals = (
+        running.join(carried, ["patient_id", "_chunk"])
+        .groupBy(*keys)
+        .agg(F.sum(F.when(F.col("_order") == 2, so_far).otherwise(-so_far)).cast("double").alias("total_billed_amount_encounter"))
+    )
     out = spans.join(totals, keys, "left")
     return out.select(
         "encounter_id",

@@ -53,21 +53,23 @@ def load_bronze_table(
     lake: Lake,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
     loaded_by: str = DEFAULT_LOADER,
+    multi_line: bool = True,
 ) -> ReportRow:
     """Shapes one raw extract and replaces its bronze table.
 
     An extract without rows is skipped and the previous table stays.
+    ``multi_line`` is that of ``read_csv_raw``.
     """
     src = SOURCES[source]
     try:
-        df = bronze_table(spark, path, src, as_of, loaded_by)
+        df = bronze_table(spark, path, src, as_of, loaded_by, multi_line)
         if df.isEmpty():
             return ReportRow(src.table, "skipped", 0, None)
         lake.replace_table(df, BRONZE, src.table)
         rows = lake.read(BRONZE, src.table).count()
         return ReportRow(src.table, "loaded", rows, None)
     except Exception as exc:  # one table's failure must not stop the others
-        return ReportRow(src.table, "failed", 0, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}")
+        return ReportRow(src.table, "failed", 0, f"{type(exc).__name__}: {exc}")
 
 
 def run_bronze(
@@ -76,14 +78,19 @@ def run_bronze(
     lake: Lake,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
     loaded_by: str = DEFAULT_LOADER,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Loads the five raw extracts into bronze, only if all five exist."""
+    """Loads the five raw extracts into bronze, only if all five exist.
+
+    With ``multi_line`` off, large CSV files without quoted line breaks are
+    read by many tasks each.
+    """
     paths = {name: raw_input_path(lake, raw_dir, name) for name in SOURCE_ORDER}
     missing = [n for n, p in paths.items() if p is None]
     if missing:
         reason = "missing inputs: " + ", ".join(missing)
         return _report(spark, [ReportRow(SOURCES[n].table, "failed", 0, reason) for n in SOURCE_ORDER])
-    rows = [load_bronze_table(spark, paths[n], n, lake, as_of, loaded_by) for n in SOURCE_ORDER]
+    rows = [load_bronze_table(spark, paths[n], n, lake, as_of, loaded_by, multi_line) for n in SOURCE_ORDER]
     return _report(spark, rows)
 
 
@@ -171,16 +178,16 @@ def _publish_all(
     for name, build in builders.items():
         try:
             df = build()
-            verdict, _, staged_path = stage_validate_publish(df, contracts[name], lake, layer, name)
-            if staged_path is not None:
-                lake.drop_staging(staged_path)
+            verdict, _, refused = stage_validate_publish(df, contracts[name], lake, layer, name)
+            if refused is not None:
+                lake.drop_staged(refused)
             rows.append(
                 ReportRow(name, "published" if verdict.passed else "failed", verdict.rows, verdict.reason)
             )
             if verdict.passed:
                 published.add(name)
         except Exception as exc:  # isolate each table
-            rows.append(ReportRow(name, "failed", 0, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"))
+            rows.append(ReportRow(name, "failed", 0, f"{type(exc).__name__}: {exc}"))
     return _report(spark, rows), published
 
 
@@ -250,6 +257,7 @@ def full_refresh(
     lake: Lake,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
     loaded_by: str = DEFAULT_LOADER,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Raw extracts through bronze, silver and gold with one run clock.
 
@@ -258,7 +266,7 @@ def full_refresh(
     Silver reads only the bronze tables this run loaded (or kept), and gold
     only the silver tables this run published, as on a fresh catalogue.
     """
-    b = run_bronze(spark, raw_dir, lake, as_of, loaded_by)
+    b = run_bronze(spark, raw_dir, lake, as_of, loaded_by, multi_line)
     b_rows = b.collect()
     present = {r["table"] for r in b_rows if r["status"] in ("loaded", "skipped") and lake.exists(BRONZE, r["table"])}
     s, published = run_silver_tables(spark, lake, as_of, present)

@@ -105,28 +105,9 @@ def augment_patients(
     )
 
 
-def encounter_descriptions(bronze_encounters: DataFrame) -> DataFrame:
-    """One description per encounter id (rows sharing an id agree)."""
-    return (
-        bronze_encounters.where(F.col("encounter_id").isNotNull())
-        .groupBy("encounter_id")
-        .agg(F.max("description").alias("description"))
-    )
-
-
-def with_descriptions(encounters: DataFrame, bronze_encounters: DataFrame) -> DataFrame:
-    """Silver encounter rows with the raw description of their id."""
-    return encounters.join(encounter_descriptions(bronze_encounters), "encounter_id", "left").select(
-        *encounters.columns, "description"
-    )
-
-
-def augment_encounters(encounters: DataFrame, bronze_encounters: DataFrame, n: int = ENCOUNTER_COPIES) -> DataFrame:
-    """Encounter fact copied ``n`` times, carrying the raw description.
-
-    The description is joined once per original row before copying.
-    """
-    out = _copies(with_descriptions(encounters, bronze_encounters), n, spread=False)
+def augment_encounters(described: DataFrame, n: int = ENCOUNTER_COPIES) -> DataFrame:
+    """Encounter fact copied ``n`` times; ``described`` carries the raw ``description`` too."""
+    out = _copies(described, n, spread=False)
     return out.select(
         prefix_key(F.col("copy"), "encounter_id").alias("encounter_id"),
         prefix_key(F.col("copy"), "patient_id").alias("patient_id"),
@@ -251,31 +232,31 @@ def patient_payer(patients: DataFrame, payers: DataFrame, f: Factors = Factors()
 def store_copies(
     lake,
     silver_tables: dict[str, DataFrame],
-    bronze_encounters: DataFrame,
+    described: DataFrame,
     f: Factors = Factors(),
     layer: str = "silver",
 ) -> DataFrame:
     """Builds and stores the five copied tables and the five wide tables.
 
+    ``described`` is the encounter fact with the raw ``description``.
+
     Copied tables are created empty with their schema, then filled; wide
     tables refuse to overwrite an existing table.  Returns ``(table, rows)``
     counted from the stored files.
     """
     patients = silver_tables["silver_patients_dim"]
     payers = silver_tables["silver_payers_dim"]
-    encounters = silver_tables["silver_encounters_fact"]
     claims = silver_tables["silver_claims_fact"]
     transactions = silver_tables["silver_claims_transactions_fact"]
     copied = {
         "payers": (payers, augment_payers(payers, f.payers)),
         "patients": (patients, augment_patients(patients, payers, f.patients, f.payers)),
-        "encounters": (None, augment_encounters(encounters, bronze_encounters, f.encounters)),
+        "encounters": (None, augment_encounters(described, f.encounters)),
         "claims": (claims, augment_claims(claims, f.claims)),
         "claims_transactions": (transactions, augment_transactions(transactions, f.transactions)),
     }
     for key, (like, rows) in copied.items():
         lake.clone_and_insert(like if like is not None else rows, rows, layer, AUGMENTED_NAMES[key])
-    described = with_descriptions(encounters, bronze_encounters)
     wide = {
         "patient_encounters": patient_encounters(patients, described, f),
         "patient_claims": patient_claims(patients, claims, f),

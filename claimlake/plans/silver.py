@@ -235,8 +235,8 @@ def silver_claims_transactions_fact(
     )
 
 
-def encounter_rows(encounters: DataFrame) -> DataFrame:
-    """Row rules of the encounter fact, before the required-column filter."""
+def encounter_rows(encounters: DataFrame, *carried: str) -> DataFrame:
+    """Row rules of the encounter fact, before the required-column filter; ``carried`` columns come along as text."""
     start = parse_timestamp("encounter_date")
     end = parse_timestamp("discharge_date")
     return encounters.select(
@@ -250,13 +250,19 @@ def encounter_rows(encounters: DataFrame) -> DataFrame:
         stay_days(start, end).alias("length_of_stay_days"),
         parse_amount("total_claim_cost").alias("total_claim_cost"),
         parse_amount("payer_coverage").alias("payer_coverage"),
+        *carried,
     )
 
 
-def silver_encounters_fact(encounters: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Encounter fact: parsed dates, stay length, class, cost; repeats kept; no shuffle."""
+def silver_encounters_fact(
+    encounters: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF, *carried: str
+) -> DataFrame:
+    """Encounter fact: parsed dates, stay length, class, cost; repeats kept; no shuffle.
+
+    ``carried`` names bronze columns to keep besides the fact's own.
+    """
     return (
-        encounter_rows(encounters)
+        encounter_rows(encounters, *carried)
         .where(
             F.col("encounter_id").isNotNull()
             & F.col("patient_id").isNotNull()

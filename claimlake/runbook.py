@@ -359,19 +359,23 @@ def care_network_components(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # -- load-test copies and the tuning workload -----------------------------------
-def _copy_inputs(spark: SparkSession, raw_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    return silver_tables(spark, raw_dir), bronze(spark, raw_dir, "encounters")
+def described_encounters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The encounter fact with each row's raw description, from one scan."""
+    return silver.silver_encounters_fact(bronze(spark, raw_dir, "encounters"), AS_OF, "description")
 
 
-def _augmented(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    s, b_enc = _copy_inputs(spark, raw_dir)
-    return {
-        "payers": scale.augment_payers(s["silver_payers_dim"]),
-        "patients": scale.augment_patients(s["silver_patients_dim"], s["silver_payers_dim"]),
-        "encounters": scale.augment_encounters(s["silver_encounters_fact"], b_enc),
-        "claims": scale.augment_claims(s["silver_claims_fact"]),
-        "claims_transactions": scale.augment_transactions(s["silver_claims_transactions_fact"]),
-    }
+def _augmented(spark: SparkSession, raw_dir: str) -> jobs.LazyTables:
+    """The copied tables, each planned only when a job asks for it."""
+    s = silver_tables(spark, raw_dir)
+    return jobs.LazyTables(
+        {
+            "payers": lambda: scale.augment_payers(s["silver_payers_dim"]),
+            "patients": lambda: scale.augment_patients(s["silver_patients_dim"], s["silver_payers_dim"]),
+            "encounters": lambda: scale.augment_encounters(described_encounters(spark, raw_dir)),
+            "claims": lambda: scale.augment_claims(s["silver_claims_fact"]),
+            "claims_transactions": lambda: scale.augment_transactions(s["silver_claims_transactions_fact"]),
+        }
+    )
 
 
 def _stored_copy(spark: SparkSession, key: str, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -419,7 +423,7 @@ def _stored_wide(spark: SparkSession, key: str, rows: DataFrame) -> DataFrame:
 
 def patient_encounters(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stores copied patients joined with their copied encounters."""
-    s, b_enc = _copy_inputs(spark, raw_dir)
+    s = silver_tables(spark, raw_dir)
     rows = scale.patient_encounters(s["silver_patients_dim"], s["silver_encounters_fact"])
     return _stored_wide(spark, "patient_encounters", rows)
 
@@ -453,8 +457,11 @@ def patient_payer(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def scale_out_copies(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stores the five copied and five wide tables; returns their row counts."""
-    s, b_enc = _copy_inputs(spark, raw_dir)
-    return scale.store_copies(scratch_lake(spark, "scale_out"), s, b_enc)
+    lake = scratch_lake(spark, "scale_out")
+    built = silver_tables(spark, raw_dir)
+    stored = {name: lake.stage(built[name], "inputs", name)[0] for name in built if name != "silver_encounters_fact"}
+    described = lake.stage(described_encounters(spark, raw_dir), "inputs", "described_encounters")[0]
+    return scale.store_copies(lake, stored, described)
 
 
 def join_count(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -540,4 +547,4 @@ def patient_spend_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     from claimlake.plans import models
 
     s = silver_tables(spark, raw_dir)
-    return models.patient_spend_segments(s["silver_claims_fact"], s["silver_encounters_fact"])
+    return models.patient_spend_segments(s["silver_patients_dim"], s["silver_claims_fact"], s["silver_encounters_fact"])

@@ -84,7 +84,8 @@ def bronze_table(
     source: str | RawSource,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
     loaded_by: str = DEFAULT_LOADER,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Reads one raw extract from ``path`` and shapes it as its bronze table."""
     src = SOURCES[source] if isinstance(source, str) else source
-    return shape_bronze(read_raw(spark, path), src, as_of, loaded_by)
+    return shape_bronze(read_raw(spark, path, multi_line), src, as_of, loaded_by)

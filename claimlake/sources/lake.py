@@ -3,6 +3,11 @@
 Tables live at ``<root>/<layer>/<name>`` on whatever file system the cluster
 uses (HDFS, object store or local disk); nothing here depends on a catalogue
 service, so a restarted job finds the tables a previous run wrote.
+
+Replacing a table writes a new version beside the old one.  The version counts
+once an empty file that names it stands in the table's ``_log`` folder, and the
+last one counts.  Until then, and after a failed write, readers see the version
+before.  Older versions stay, as running queries may still read them.
 """
 
 from __future__ import annotations
@@ -34,14 +39,38 @@ class Lake:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def exists(self, layer: str, name: str) -> bool:
-        """True when a completed batch write, or a streaming file sink's log, is present."""
+    def current(self, layer: str, name: str) -> str | None:
+        """Folder of the version that counts, or None when there is no complete table.
+
+        A folder that Spark wrote directly, such as a streaming file sink's, is its own version.
+        """
         base = self.path(layer, name)
-        return self.path_exists(base + "/_SUCCESS") or self.path_exists(base + "/_spark_metadata")
+        fs, log = self._fs(f"{base}/_log")
+        if fs.exists(log):
+            entries = sorted(f.getPath().getName() for f in fs.listStatus(log))
+            if entries:
+                return f"{base}/{entries[-1].split('-', 1)[1]}"
+        written = self.path_exists(f"{base}/_SUCCESS") or self.path_exists(f"{base}/_spark_metadata")
+        return base if written else None
+
+    def exists(self, layer: str, name: str) -> bool:
+        """True when a complete table is present."""
+        return self.current(layer, name) is not None
+
+    def new_version(self, layer: str, name: str) -> str:
+        """Folder for the next version of a table; nothing reads it before ``commit``."""
+        return f"{self.path(layer, name)}/{uuid.uuid4().hex}"
+
+    def commit(self, version: str) -> None:
+        """Makes a written version the one that counts."""
+        base, name = version.rsplit("/", 1)
+        fs, log = self._fs(f"{base}/_log")
+        done = [int(f.getPath().getName().split("-", 1)[0]) for f in fs.listStatus(log)] if fs.exists(log) else []
+        fs.create(self._fs(f"{base}/_log/{max(done, default=0) + 1:012d}-{name}")[1], False).close()
 
     # -- reading and writing ------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.parquet(self.current(layer, name) or self.path(layer, name))
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         """The table, or None when it is absent or unreadable."""
@@ -52,42 +81,37 @@ class Lake:
         except AnalysisException:
             return None
 
-    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> None:
-        df.write.mode(mode).parquet(self.path(layer, name))
-
     def replace_table(self, df: DataFrame, layer: str, name: str) -> None:
-        """Replaces the table with ``df``."""
-        self.write(df, layer, name, "overwrite")
+        """Replaces the table with ``df``; a write that fails leaves the old table."""
+        version = self.new_version(layer, name)
+        df.write.parquet(version)
+        self.commit(version)
 
     def create_table_as(self, df: DataFrame, layer: str, name: str) -> None:
         """Stores ``df`` as a new table; fails if the table already exists."""
         if self.exists(layer, name):
             raise FileExistsError(f"table {layer}.{name} already exists")
-        self.write(df, layer, name, "errorifexists")
+        self.replace_table(df, layer, name)
 
     def clone_and_insert(self, like: DataFrame, rows: DataFrame, layer: str, name: str) -> None:
         """Creates the table empty with ``like``'s schema, then appends ``rows`` by name."""
-        self.write(like.limit(0), layer, name, "overwrite")
-        self.write(rows.select(*like.columns), layer, name, "append")
+        version = self.new_version(layer, name)
+        like.limit(0).write.parquet(version)
+        rows.select(*like.columns).write.mode("append").parquet(version)
+        self.commit(version)
 
     # -- staged, all-or-nothing publishing ----------------------------------
     def stage(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, str]:
-        """Writes ``df`` once to a private staging folder and reads it back.
+        """Writes ``df`` once as a version that doesn't count yet and reads it back.
 
-        Validation and publishing then read the staged files instead of
-        recomputing the plan, and the staged copy cuts the lineage.
+        Validation then reads the stored files instead of recomputing the
+        plan, and ``commit`` publishes them without another copy.
         """
-        staged = f"{self.root}/_staging/{layer}/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staged)
-        return self.spark.read.parquet(staged), staged
-
-    def publish(self, staged: DataFrame, layer: str, name: str) -> None:
-        """Copies a validated staged table over the published one."""
-        self.replace_table(staged, layer, name)
-
-    def drop_staging(self, staged_path: str) -> None:
-        """Removes a staging folder that ``stage`` created in this run."""
-        if "/_staging/" not in staged_path or not staged_path.startswith(self.root):
-            raise ValueError(f"not a staging folder of this lake: {staged_path}")
-        fs, p = self._fs(staged_path)
+        version = self.new_version(layer, name)
+        df.write.parquet(version)
+        return self.spark.read.parquet(version), version
+
+    def drop_staged(self, version: str) -> None:
+        """Removes a version that ``stage`` wrote in this run and nothing has committed."""
+        fs, p = self._fs(version)
         fs.delete(p, True)

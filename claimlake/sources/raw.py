@@ -47,10 +47,10 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Reads a raw extract, CSV or Parquet by file name."""
     if path.lower().endswith(".csv") or path.lower().endswith(".csv.gz"):
-        return read_csv_raw(spark, path)
+        return read_csv_raw(spark, path, multi_line)
     return spark.read.parquet(path)
 
 

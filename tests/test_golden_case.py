@@ -96,11 +96,12 @@ def test_rerun_changes_nothing(spark, refreshed):
     assert before == after
 
 
-def test_layer_jobs_leave_no_staged_copies(refreshed):
+def test_layer_jobs_leave_no_refused_versions(refreshed):
     import os
 
     lake, _ = refreshed
-    staged = []
-    for root, dirs, files in os.walk(os.path.join(lake.root, "_staging")):
-        staged += [f for f in files if f.endswith(".parquet")]
-    assert staged == []
+    for layer in ("bronze", "silver", "gold"):
+        for table in os.listdir(f"{lake.root}/{layer}"):
+            entries = os.listdir(f"{lake.root}/{layer}/{table}")
+            committed = [e for e in os.listdir(f"{lake.root}/{layer}/{table}/_log") if not e.startswith(".")] if "_log" in entries else []
+            assert sorted(e for e in entries if not e.startswith("_")) == sorted(e.split("-")[1] for e in committed)

@@ -15,7 +15,7 @@ F_SMALL = scale.Factors(payers=2, patients=3, encounters=3, claims=3, transactio
 @pytest.fixture(scope="module")
 def silver(spark, odd_dir):
     s = runbook.silver_tables(spark, odd_dir)
-    return {k: v.persist() for k, v in s.items()}, runbook.bronze(spark, odd_dir, "encounters")
+    return {k: v.persist() for k, v in s.items()}, runbook.described_encounters(spark, odd_dir).persist()
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,7 @@ def copies(silver):
     return {
         "payers": scale.augment_payers(s["silver_payers_dim"], F_SMALL.payers),
         "patients": scale.augment_patients(s["silver_patients_dim"], s["silver_payers_dim"], F_SMALL.patients, F_SMALL.payers),
-        "encounters": scale.augment_encounters(s["silver_encounters_fact"], b, F_SMALL.encounters),
+        "encounters": scale.augment_encounters(b, F_SMALL.encounters),
         "claims": scale.augment_claims(s["silver_claims_fact"], F_SMALL.claims),
         "transactions": scale.augment_transactions(s["silver_claims_transactions_fact"], F_SMALL.transactions),
     }
@@ -64,8 +64,7 @@ def test_patient_names_match_a_lookup_in_payer_copies(copies):
 
 
 def test_wide_tables_equal_joins_of_the_copies(silver, copies):
-    s, b = silver
-    described = scale.with_descriptions(s["silver_encounters_fact"], b)
+    s, described = silver
     p, e, c, t, y = copies["patients"], copies["encounters"], copies["claims"], copies["transactions"], copies["payers"]
     cases = [
         (scale.patient_encounters(s["silver_patients_dim"], described, F_SMALL),
