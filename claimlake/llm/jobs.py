@@ -19,7 +19,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids, packed into rows of 2,048."""
-    return packing.pack_documents(_documents(spark, folder), bpe.load(spark))
+    return packing.pack_documents(_documents(spark, folder), packing.load_ranks(spark))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,15 +9,21 @@ depends on the row width alone.
 
 from __future__ import annotations
 
+import base64
+import functools
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.llm import bpe
+from claimlake.llm.rows import pass_few_texts
+
+#: How the vocabulary's tokenizer cuts text before merging bytes.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Tokens that a task gathers before it packs them: the bound on its memory.
 GATHERED = 1 << 22
@@ -92,13 +98,30 @@ def best_fit_decreasing(lengths: Iterable[int], width: int) -> list[list[int]]:
     return rows
 
 
+def load_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Reads a file of byte-pair ranks on the driver and sends its text, about 1 MB, to the executors.
+
+    Without a path it is the byte-level vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    pass_few_texts(spark)
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+@functools.lru_cache(1)
+def _encoding(ranks: str) -> tiktoken.Encoding:
+    tokens = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=tokens, special_tokens={})
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer: Broadcast, width: int = 2048, end_id: int = 50256, id_type: str = "uint16"
+    docs: DataFrame, ranks: Broadcast, width: int = 2048, end_id: int = 50256, id_type: str = "uint16"
 ) -> DataFrame:
     """Token ids of all ``docs`` (doc_id, text) packed into rows of ``width`` ids.
 
     Every document ends with ``end_id``, so empty and null texts take part
-    too; unused room at the end of a row holds ``end_id`` as well.  Documents
+    too; unused room at the end of a row holds ``end_id`` as well.  Names of
+    special tokens in a text are ordinary text.  Documents
     longer than a row go on in other rows: nothing is cut off, and sorting
     the segments of a document by offset gives back its ids.  Rows with the
     same doc_id stay separate segments, and a null doc_id stays null.  Tasks
@@ -119,11 +142,12 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        encoding = _encoding(ranks.value)
         task, made, held = TaskContext.get().partitionId(), 0, 0
         segments: list[tuple[int | None, int, np.ndarray]] = []
         for batch in batches:
-            for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
-                ids = np.append(np.frombuffer(packed.as_buffer(), "<u4"), end_id)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "uint32")
                 if ids.max() > np.iinfo(kind).max:
                     raise ValueError(f"{id_type} can't hold the ids of this vocabulary")
                 ids = ids.astype(kind)
@@ -135,8 +159,7 @@ def pack_documents(
                         made, held, segments = made + len(segments), 0, []
         yield from _rows(segments, width, end_id, kind, task, made)
 
-    ids = docs.select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    return ids.mapInArrow(pack, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
 
 
 def _rows(segments, width: int, end_id: int, kind: np.dtype, task: int, first: int) -> Iterator[pa.RecordBatch]:

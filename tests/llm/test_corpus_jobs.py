@@ -63,7 +63,8 @@ def nothing(spark, tmp_path_factory):
 def test_packing_loses_nothing(spark, rows, folder):
     library, pieces = Tokenizer.from_file(bpe.default_tokenizer()), defaultdict(list)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    packed = packing.pack_documents(docs, bpe.load(spark), width=128).collect()
+    library.encode_special_tokens = True
+    packed = packing.pack_documents(docs, packing.load_ranks(spark), width=128).collect()
     for r in packed:
         ids, positions = np.frombuffer(r["input_ids"], "<u2"), np.frombuffer(r["position_ids"], "<u2")
         assert len(ids) == len(positions) == 128
