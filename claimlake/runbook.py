@@ -4,7 +4,8 @@ Every function here takes ``(spark, raw_dir)``: ``raw_dir`` holds the five
 raw extracts (``patients``, ``encounters``, ``claims``,
 ``claims_transactions``, ``payers``) as Parquet or CSV.  Each returns a
 DataFrame with the job's result.  Jobs that store tables write them into a
-fresh lake below the session's shared work folder (``spark.checkpoint.dir``).
+fresh lake below the session's shared work folder (``spark.checkpoint.dir``);
+the tuning jobs keep theirs for as long as the extracts stay the same.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from claimlake import DEFAULT_AS_OF, DEFAULT_LOADER
 from claimlake.operators.contracts import contract_failures, publish_if_valid
 from claimlake.plans import analytics, gold, jobs, scale, silver, workload
-from claimlake.session import scratch_lake
+from claimlake.session import kept_lake, scratch_lake
 from claimlake.sources.bronze import SOURCE_ORDER, SOURCES, bronze_table
+from claimlake.sources.lake import Lake
 from claimlake.sources.raw import as_text, read_raw
 
 AS_OF = DEFAULT_AS_OF
@@ -492,29 +494,31 @@ def union_all(spark: SparkSession, raw_dir: str) -> DataFrame:
     return workload.union_all_query(a["patients"], a["encounters"])
 
 
-def _stored_plain(spark: SparkSession, raw_dir: str):
-    lake = scratch_lake(spark, "workload")
-    a = _augmented(spark, raw_dir)
-    s = silver_tables(spark, raw_dir)
-    lake.clone_and_insert(s["silver_patients_dim"], a["patients"], "silver", scale.AUGMENTED_NAMES["patients"])
-    lake.clone_and_insert(a["encounters"], a["encounters"], "silver", scale.AUGMENTED_NAMES["encounters"])
-    plain = workload.WorkloadTables(
+def stored_workload(spark: SparkSession, raw_dir: str) -> tuple[Lake, workload.WorkloadTables]:
+    """The copied patients and encounters, stored once for each state of the raw extracts.
+
+    Layouts built in the same lake are found again by later calls.
+    """
+    extracts = [jobs.raw_input_path(spark, raw_dir, name) for name in SOURCE_ORDER]
+    lake = kept_lake(spark, "workload", [path for path in extracts if path])
+    copies = _augmented(spark, raw_dir)
+    for key in ("patients", "encounters"):
+        if not lake.exists("silver", scale.AUGMENTED_NAMES[key]):
+            lake.create_table_as(copies[key], "silver", scale.AUGMENTED_NAMES[key])
+    return lake, workload.WorkloadTables(
         lake.read("silver", scale.AUGMENTED_NAMES["patients"]), lake.read("silver", scale.AUGMENTED_NAMES["encounters"])
     )
-    return lake, plain
 
 
 def bucketed_join_count(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The join count answered from patient and encounter tables bucketed by patient id."""
-    lake, plain = _stored_plain(spark, raw_dir)
-    p = workload.layout_for_join(lake, plain.patients, "patients_by_patient", "patient_id")
-    e = workload.layout_for_join(lake, plain.encounters, "encounters_by_patient", "patient_id")
-    return workload.join_count(p, e)
+    bucketed = workload.join_layouts(*stored_workload(spark, raw_dir))
+    return workload.join_count(bucketed.patients, bucketed.encounters)
 
 
 def partitioned_filter_equals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The equality filter answered from encounters split by class, sorted by description."""
-    lake, plain = _stored_plain(spark, raw_dir)
+    lake, plain = stored_workload(spark, raw_dir)
     workload.layout_for_filter(lake, plain.patients, "patients_by_gender", "gender")
     split = workload.layout_for_filter(lake, plain.encounters, "encounters_by_type", "encounter_type", "description")
     return workload.filter_equals_query(split)
@@ -522,14 +526,14 @@ def partitioned_filter_equals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def trigram_search(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The substring search answered through a stored trigram table."""
-    lake, plain = _stored_plain(spark, raw_dir)
+    lake, plain = stored_workload(spark, raw_dir)
     index = workload.build_trigram_index(lake, plain.encounters, "description", "description_trigrams")
     return workload.trigram_search(plain.encounters, index, "description", workload.SEARCH_TEXT).select("encounter_id")
 
 
 def tuning_workload(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The five workload queries before and after the stored layouts."""
-    lake, plain = _stored_plain(spark, raw_dir)
+    lake, plain = stored_workload(spark, raw_dir)
     return workload.tuning_run(spark, lake, plain)
 
 

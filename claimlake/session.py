@@ -14,8 +14,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their scratch tables and streaming progress below it, so every
-    executor sees them.  On a local master without that setting a private
-    folder is created and registered; on a cluster the setting is required.
+    executor sees them.  Without that setting the session's checkpoint folder
+    serves, which on a local master is created if there is none; on a cluster
+    one of the two is required.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -25,9 +26,11 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="claimlake-")
+        if sc.getCheckpointDir() is None:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="claimlake-"))
+        return sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -38,6 +41,12 @@ def scratch_lake(spark: SparkSession, label: str) -> Lake:
     return Lake(spark, f"{work_root(spark)}/claimlake/{label}-{uuid.uuid4().hex[:12]}")
 
 
+def kept_lake(spark: SparkSession, label: str, inputs: list[str]) -> Lake:
+    """A lake that later runs over the same input files find again; changed files lead to a new one."""
+    base = Lake(spark, f"{work_root(spark)}/claimlake")
+    return Lake(spark, f"{base.root}/{label}-{base.files_version(inputs)}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the shared folder; survives executor loss."""
     work_root(df.sparkSession)

@@ -12,7 +12,9 @@ before.  Older versions stay, as running queries may still read them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -68,6 +70,17 @@ class Lake:
         done = [int(f.getPath().getName().split("-", 1)[0]) for f in fs.listStatus(log)] if fs.exists(log) else []
         fs.create(self._fs(f"{base}/_log/{max(done, default=0) + 1:012d}-{name}")[1], False).close()
 
+    def files_version(self, paths: Iterable[str]) -> str:
+        """Short hash of the names, lengths and write times of all files below ``paths``."""
+        found = []
+        for path in paths:
+            fs, p = self._fs(path)
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
     # -- reading and writing ------------------------------------------------
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(layer, name) or self.path(layer, name))

@@ -1,5 +1,6 @@
 """Load-test copies, wide tables and stored layouts, with small copy factors."""
 
+import os
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from claimlake import runbook
 from claimlake.plans import scale, workload
 from claimlake.sources.lake import Lake
+from tests.golden import ENCOUNTERS, write_extracts
 
 F_SMALL = scale.Factors(payers=2, patients=3, encounters=3, claims=3, transactions=2)
 
@@ -116,3 +118,27 @@ def test_trigrams_count_characters(spark):
     df = spark.createDataFrame([("Ação",), ("ab",), (None,), ("aaaa",)], "v string")
     got = [sorted(r["t"]) if r["t"] is not None else None for r in df.select(workload.trigrams("v").alias("t")).collect()]
     assert got == [["açã", "ção"], [], [], ["aaa"]]
+
+
+def test_layouts_are_kept_while_the_extracts_stay_the_same(spark):
+    raw = write_extracts(tempfile.mkdtemp(prefix="kept-"))
+
+    def run():
+        answers = [
+            bag(job(spark, raw)) for job in (runbook.bucketed_join_count, runbook.partitioned_filter_equals, runbook.trigram_search)
+        ]
+        root = runbook.stored_workload(spark, raw)[0].root
+        return answers, root, sorted((d, *f) for d, _, f in os.walk(root.removeprefix("file:")))
+
+    answers, root, files = run()
+    assert answers[0] == [(4 * 100,)] and len(answers[2]) == 100 and files
+    assert run() == (answers, root, files)
+    write_extracts(raw, {"encounters": ENCOUNTERS + "E6,2023-06-01T00:00:00Z,,P1,D1,PY1,inpatient,Hospitalization,1,0\n"})
+    changed, other, _ = run()
+    assert other != root and len(changed[2]) == 200
+
+
+def test_bucket_count_follows_the_larger_table(spark):
+    small, large = spark.range(10), spark.range(10**9)
+    assert workload.buckets_for(small, small) == 8
+    assert workload.buckets_for(small, large) == workload.buckets_for(large, small) == 64
