@@ -2,9 +2,8 @@
 
 Instead of reloading everything, each batch is merged into the stored table
 by key.  Batch numbers are recorded after the merge is written, so a batch
-applied again after a restart is recognised and skipped.  Without a table
-format that merges in place, each merge writes a new version of the table
-(the unchanged rows plus the replaced ones).
+applied again after a restart is recognised and skipped.  A merge writes the
+batch's own rows and nothing else; readers take the newest row of each key.
 """
 
 from __future__ import annotations
@@ -33,23 +32,27 @@ class KeyedTable:
 
     def current(self) -> DataFrame | None:
         last = self.log.last_committed()
-        return None if last is None else self.log.read_batch("table", last)
+        if last is None:
+            return None
+        rows = self.log.read_through("table", last)
+        newest_first = [self.key, "batch", *[c for c in rows.columns if c not in (self.key, "batch")]]
+        columns = [c for c in rows.columns if c != "batch"]
+        return one_row_per_key(rows.select(*newest_first), self.key).select(*columns)
 
     def merge(self, rows: DataFrame, batch_no: int, base: DataFrame | None = None) -> None:
         """Replaces rows whose key is in ``rows`` and inserts the new keys.
 
-        ``base`` is the starting table when nothing has been merged yet.
+        ``base`` is the starting table when nothing has been merged yet; it
+        counts as older than every batch.
         """
-        current = self.current()
-        if current is None:
-            current = base if base is not None else rows.limit(0)
-        kept = current.join(rows.select(self.key).distinct(), self.key, "left_anti")
-        self.log.write("table", kept.unionByName(rows.select(*current.columns)), batch_no)
+        if base is not None:
+            self.log.write("table", base, -1)
+        self.log.write("table", rows, batch_no)
         self.log.commit(batch_no)
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Collapses rows sharing ``key`` to one, deterministically (largest row)."""
+    """Collapses rows sharing ``key`` to one: the largest, compared column by column."""
     others = [c for c in rows.columns if c != key]
     best = F.max(F.struct(*[F.col(c) for c in others])).alias("_r")
     return rows.groupBy(key).agg(best).select(key, *[F.col(f"_r.{c}").alias(c) for c in others])

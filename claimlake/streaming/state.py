@@ -47,6 +47,11 @@ class BatchLog:
     def read_batch(self, part: str, batch: int) -> DataFrame:
         return self.spark.read.parquet(f"{self._dir(part)}/batch={batch}")
 
+    def read_through(self, part: str, batch: int) -> DataFrame:
+        """Rows of ``part`` up to and with ``batch``, each with the number of its ``batch``."""
+        path = self._dir(part)
+        return self.spark.read.option("basePath", path).parquet(path).where(F.col("batch") <= batch)
+
     def read_before(self, part: str, batch: int, schema: str) -> DataFrame:
         """All rows of ``part`` written by recorded batches before ``batch``.
 

@@ -119,6 +119,17 @@ def test_encounter_upserts_equal_a_full_build(spark, odd_dir, pieces):
     assert bag(final) == bag(want, final.columns)
 
 
+def test_merges_write_only_their_own_rows(spark):
+    table = incremental.KeyedTable(Lake(spark, tempfile.mkdtemp(prefix="merge-")), "t", "id")
+    rows = lambda *items: spark.createDataFrame(items, "value long, id string")
+    table.merge(rows((9, "a"), (9, "b")), 0, base=rows((99, "a"), (99, "z")))
+    table.merge(rows((None, "b"), (1, "c")), 1)
+    table.log.write("table", rows((5, "a")), 2)  # a merge that broke off before it was recorded
+    assert table.current().columns == ["value", "id"]
+    assert bag(table.current(), ["id", "value"]) == [("a", 9), ("b", None), ("c", 1), ("z", 99)]
+    assert table.log.read_batch("table", 1).count() == 2
+
+
 def test_claim_refresh_equals_a_full_build(spark, odd_dir):
     lake = Lake(spark, tempfile.mkdtemp(prefix="claims-"))
     claims = runbook.bronze(spark, odd_dir, "claims")
