@@ -100,6 +100,12 @@ def _row_checks(df: DataFrame, contract: Contract, usable: set[str]) -> list[Col
     return checks
 
 
+def failed_columns(df: DataFrame, contract: Contract) -> Column:
+    """Names of the columns that break a rule in their own row, in order; uniqueness is not such a rule."""
+    found = F.filter(F.array(*_row_checks(df, contract, set(contract.columns))), lambda x: x.isNotNull())
+    return F.array_sort(F.array_distinct(F.transform(found, lambda x: x["column"])))
+
+
 def check_not_null(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     """Rows of failures for nulls (and NaN in doubles) in ``cols``."""
     contract = Contract(table, tuple(Field(c, df.schema[c].dataType.simpleString()) for c in cols))

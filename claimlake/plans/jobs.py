@@ -171,9 +171,10 @@ def silver_builders(
     }
 
 
-def _publish_all(
+def publish_all(
     spark: SparkSession, lake: Lake, layer: str, builders: dict, contracts: dict
 ) -> tuple[DataFrame, set[str]]:
+    """Builds, validates and publishes each table on its own; returns the report and the tables published."""
     rows, published = [], set()
     for name, build in builders.items():
         try:
@@ -207,7 +208,7 @@ def run_silver_tables(
     spark: SparkSession, lake: Lake, as_of: str | _dt.datetime = DEFAULT_AS_OF, only: set[str] | None = None
 ) -> tuple[DataFrame, set[str]]:
     bronze = _read_layer(lake, BRONZE, [SOURCES[n].table for n in SOURCE_ORDER], only)
-    return _publish_all(spark, lake, SILVER, silver_builders(bronze, as_of), silver.SILVER_CONTRACTS)
+    return publish_all(spark, lake, SILVER, silver_builders(bronze, as_of), silver.SILVER_CONTRACTS)
 
 
 def gold_builders(
@@ -247,7 +248,7 @@ def run_gold(
     """
     names = ["silver_claims_fact", "silver_patients_dim", "silver_encounters_fact", "silver_claims_transactions_fact"]
     s = _read_layer(lake, SILVER, names, only)
-    report, _ = _publish_all(spark, lake, GOLD, gold_builders(s, as_of), gold.GOLD_CONTRACTS)
+    report, _ = publish_all(spark, lake, GOLD, gold_builders(s, as_of), gold.GOLD_CONTRACTS)
     return report
 
 

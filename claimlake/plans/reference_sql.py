@@ -440,6 +440,91 @@ SELECT payer_id, payer_name, count(DISTINCT claim_id) AS paid_claims,
        CAST(quantile_cont(d, 0.5) AS DOUBLE) AS median_days_to_payment, avg(d) AS avg_days_to_payment
 FROM lags GROUP BY 1, 2"""
 
+CLAIMS_PAYER_AT_SERVICE_SQL = f"""
+WITH {SILVER_CLAIMS_CTE.strip()}, {SILVER_PATIENTS_CTE.strip()}, {SILVER_ENCOUNTERS_CTE.strip()},
+in_force AS (
+  SELECT c.claim_id, arg_max(struct_pack(p := e.payer_id), (e.encounter_date, e.encounter_id)).p AS payer_id
+  FROM silver_claims c JOIN silver_enc e ON e.patient_id = c.patient_id AND e.encounter_date <= c.claim_start_date
+  GROUP BY 1
+)
+SELECT c.claim_id, c.patient_id, c.claim_start_date, f.payer_id,
+       coalesce(n.payer_name, 'Self-Pay / Unspecified') AS payer_name, p.payer_id AS current_payer_id,
+       f.payer_id IS DISTINCT FROM p.payer_id AS payer_changed, c.total_billed_amount, c.total_paid_amount
+FROM silver_claims c LEFT JOIN in_force f ON f.claim_id = c.claim_id
+LEFT JOIN silver_payers n ON n.payer_id = f.payer_id LEFT JOIN silver_pat p ON p.patient_id = c.patient_id"""
+
+LEDGER_CTE = f"""
+ledger AS (
+  SELECT {nt('claimid')} AS claim_id, {ts(nt('fromdate'))} AS paid_at, upper({nt('type')}) AS kind,
+         {amount_exact(nt('amount'))} AS amount, {amount_exact(nt('payments'))} AS payments,
+         {amount_exact(nt('adjustments'))} AS adjustments
+  FROM claims_transactions
+)"""
+
+RECEIVABLES_AGING_SQL = f"""
+WITH {SILVER_CLAIMS_CTE.strip()}, {LEDGER_CTE.strip()},
+month_ends AS (
+  SELECT unnest(generate_series((SELECT date_trunc('month', min(claim_start_date)) FROM silver_claims) + INTERVAL 1 MONTH,
+                                {AS_OF}, INTERVAL 1 MONTH)) AS month_end
+),
+balances AS (
+  SELECT m.month_end, c.claim_id, {whole_days('c.claim_start_date', 'm.month_end')} AS age,
+         sum(CASE WHEN l.kind = 'CHARGE' THEN l.amount ELSE 0 END - l.payments - l.adjustments) AS balance
+  FROM month_ends m JOIN silver_claims c ON c.claim_start_date < m.month_end
+  JOIN ledger l ON l.claim_id = c.claim_id AND l.paid_at < m.month_end
+  GROUP BY ALL
+)
+SELECT strftime(month_end - INTERVAL 1 DAY, '%Y-%m') AS year_month,
+       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90'
+            WHEN age <= 120 THEN '91-120' ELSE '121+' END AS age_bucket,
+       count(*) AS open_claims, CAST(sum(balance) AS DOUBLE) AS balance
+FROM balances WHERE balance > 0 GROUP BY 1, 2"""
+
+UNPAID_RESERVE_SQL = f"""
+WITH {SILVER_CLAIMS_CTE.strip()}, {LEDGER_CTE.strip()},
+last_month AS (SELECT date_trunc('month', {AS_OF}) - INTERVAL 1 MONTH AS last),
+begun AS (
+  SELECT claim_id, date_trunc('month', claim_start_date) AS service, date_diff('month', claim_start_date, last) AS observed
+  FROM silver_claims, last_month WHERE date_trunc('month', claim_start_date) <= last
+),
+paid AS (
+  SELECT service, greatest(date_diff('month', service, paid_at), 0) AS lag, payments
+  FROM begun JOIN ledger USING (claim_id), last_month WHERE kind = 'PAYMENT' AND date_trunc('month', paid_at) <= last
+),
+totals AS (
+  SELECT s.service, s.observed, k.lag, coalesce(sum(p.payments), 0) AS total
+  FROM (SELECT DISTINCT service, observed FROM begun) s JOIN range(0, 2000) k(lag) ON k.lag <= s.observed
+  LEFT JOIN paid p ON p.service = s.service AND p.lag <= k.lag GROUP BY ALL
+),
+growth AS (
+  SELECT a.lag, CASE WHEN sum(a.total) = 0 THEN 1.0 ELSE CAST(sum(b.total) AS DOUBLE) / CAST(sum(a.total) AS DOUBLE) END AS g
+  FROM totals a JOIN totals b ON b.service = a.service AND b.lag = a.lag + 1 GROUP BY 1
+),
+expected AS (
+  SELECT t.service, t.observed, CAST(t.total AS DOUBLE) AS paid,
+         CAST(t.total AS DOUBLE) * coalesce((SELECT product(g) FROM growth WHERE growth.lag >= t.observed), 1.0) AS expected_total
+  FROM totals t WHERE t.lag = t.observed
+)
+SELECT strftime(service, '%Y-%m') AS service_month, observed AS months_observed, paid, expected_total,
+       expected_total - paid AS expected_remaining FROM expected"""
+
+RESEARCH_PATIENTS_SQL = f"""
+WITH {SILVER_PATIENTS_CTE.strip()}, {SILVER_ENCOUNTERS_CTE.strip()},
+people AS (
+  SELECT patient_id, silver_pat.gender, {nt('state')} AS state,
+         CASE WHEN age >= 90 THEN '90+' ELSE (greatest(age, 0) // 10 * 10) || '-' || (greatest(age, 0) // 10 * 10 + 9) END AS age_band
+  FROM silver_pat JOIN patients ON id = patient_id WHERE age IS NOT NULL
+),
+shown AS (
+  SELECT patient_id, age_band, gender,
+         CASE WHEN count(*) OVER (PARTITION BY age_band, gender, state) >= 10 THEN state END AS state FROM people
+),
+common AS (SELECT * FROM shown QUALIFY count(*) OVER (PARTITION BY age_band, gender, state) >= 10),
+visits AS (SELECT DISTINCT patient_id, encounter_id, total_claim_cost FROM silver_enc)
+SELECT sha256('research' || patient_id) AS person, age_band, gender, state, count(encounter_id) AS encounters,
+       coalesce({exact_sum('total_claim_cost')}, 0.0) AS total_claim_cost
+FROM common LEFT JOIN visits USING (patient_id) GROUP BY ALL"""
+
 ORACLE_SQL: dict[str, str] = {
     "silver_payers_dim": SILVER_PAYERS_SQL,
     "silver_claims_transactions_fact": SILVER_TRANSACTIONS_SQL,
@@ -470,4 +555,8 @@ ORACLE_SQL: dict[str, str] = {
     "augment_payers": AUGMENT_PAYERS_SQL,
     "filter_equals": FILTER_EQUALS_SQL,
     "payer_days_to_payment": DAYS_TO_PAYMENT_SQL,
+    "claims_payer_at_service": CLAIMS_PAYER_AT_SERVICE_SQL,
+    "receivables_aging": RECEIVABLES_AGING_SQL,
+    "unpaid_claims_reserve": UNPAID_RESERVE_SQL,
+    "deidentified_research_extract": RESEARCH_PATIENTS_SQL,
 }

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake import DEFAULT_AS_OF
@@ -101,10 +103,24 @@ SILVER_CONTRACTS: dict[str, Contract] = {
     ),
 }
 
+#: Columns that a row must have to enter a silver table; dates count once they are parsed.
+REQUIRED: dict[str, tuple[str, ...]] = {
+    "silver_patients_dim": ("patient_id", "date_of_birth", "first_name", "last_name"),
+    "silver_claims_fact": ("claim_id", "patient_id", "claim_start_date"),
+    "silver_claims_transactions_fact": ("transaction_id", "claim_id", "transaction_date"),
+    "silver_encounters_fact": ("encounter_id", "patient_id", "encounter_date"),
+    "silver_payers_dim": ("payer_id", "payer_name"),
+}
+
+
+def has_required(table: str) -> Column:
+    """Whether a row has all columns that ``table`` requires."""
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in REQUIRED[table]])
+
 
 def silver_payers_dim(payers: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Payers that have both an id and a name, text kept exactly."""
-    return payers.where(F.col("payer_id").isNotNull() & F.col("payer_name").isNotNull()).select(
+    return payers.where(has_required("silver_payers_dim")).select(
         "payer_id", "payer_name", as_of_literal(as_of).alias(_TS)
     )
 
@@ -127,6 +143,19 @@ def latest_encounter_payer(encounters: DataFrame) -> DataFrame:
     ).select("patient_id", "encounter_id", "encounter_date", "payer_id")
 
 
+def patient_rows(patients: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF, *carried: str) -> DataFrame:
+    """Patients with clean names, gender and age, before their payers are looked up; ``carried`` columns come along as text."""
+    people = patients.where(has_required("silver_patients_dim")).select(
+        "patient_id",
+        title_case("first_name").alias("first_name"),
+        title_case("last_name").alias("last_name"),
+        parse_timestamp("date_of_birth").alias("date_of_birth"),
+        recode("gender", GENDER_LABELS, GENDER_UNKNOWN).alias("gender"),
+        *carried,
+    )
+    return people.withColumn("age", age_years("date_of_birth", as_of_literal(as_of)))
+
+
 def silver_patients_dim(
     patients: DataFrame,
     encounters: DataFrame,
@@ -134,20 +163,7 @@ def silver_patients_dim(
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Patient dimension: clean names, gender, age, current payer and its name."""
-    clock = as_of_literal(as_of)
-    people = patients.where(
-        F.col("patient_id").isNotNull()
-        & F.col("date_of_birth").isNotNull()
-        & F.col("first_name").isNotNull()
-        & F.col("last_name").isNotNull()
-    ).select(
-        "patient_id",
-        title_case("first_name").alias("first_name"),
-        title_case("last_name").alias("last_name"),
-        parse_timestamp("date_of_birth").alias("date_of_birth"),
-        recode("gender", GENDER_LABELS, GENDER_UNKNOWN).alias("gender"),
-    )
-    people = people.withColumn("age", age_years("date_of_birth", clock))
+    people = patient_rows(patients, as_of)
     latest = latest_encounter_payer(encounters).select("patient_id", "payer_id")
     named = silver_payers_dim(payers, as_of)
     joined = people.join(latest, "patient_id", "left").join(
@@ -162,23 +178,26 @@ def silver_patients_dim(
         "age",
         F.when(named.exists(), F.col("payer_id")).alias("payer_id"),
         F.coalesce(F.col("payer_name"), F.lit(DEFAULT_PAYER_NAME)).alias("payer_name"),
-        clock.alias(_TS),
+        as_of_literal(as_of).alias(_TS),
     )
 
 
-def silver_claims_fact(
-    claims: DataFrame, transactions: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Claim fact with billed, paid and responsibility totals of all raw ledger rows."""
-    facts = claims.select(
+def claim_rows(claims: DataFrame) -> DataFrame:
+    """Row rules of the claim fact, before the required-column filter and without totals."""
+    return claims.select(
         "claim_id",
         "patient_id",
         "provider_id",
         parse_timestamp("claim_start_date").alias("claim_start_date"),
         parse_timestamp("claim_end_date").alias("claim_end_date"),
-    ).where(
-        F.col("claim_id").isNotNull() & F.col("patient_id").isNotNull() & F.col("claim_start_date").isNotNull()
     )
+
+
+def silver_claims_fact(
+    claims: DataFrame, transactions: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Claim fact with billed, paid and responsibility totals of all raw ledger rows."""
+    facts = claim_rows(claims).where(has_required("silver_claims_fact"))
     ledger = transactions.where(F.col("claim_id").isNotNull()).select(
         "claim_id",
         parse_amount_exact("transaction_amount").alias("b"),
@@ -226,11 +245,7 @@ def silver_claims_transactions_fact(
     """Transaction fact: parsed date and amount, upper-cased type; no shuffle."""
     return (
         transaction_rows(transactions)
-        .where(
-            F.col("transaction_id").isNotNull()
-            & F.col("claim_id").isNotNull()
-            & F.col("transaction_date").isNotNull()
-        )
+        .where(has_required("silver_claims_transactions_fact"))
         .withColumn(_TS, as_of_literal(as_of))
     )
 
@@ -263,10 +278,6 @@ def silver_encounters_fact(
     """
     return (
         encounter_rows(encounters, *carried)
-        .where(
-            F.col("encounter_id").isNotNull()
-            & F.col("patient_id").isNotNull()
-            & F.col("encounter_date").isNotNull()
-        )
+        .where(has_required("silver_encounters_fact"))
         .withColumn(_TS, as_of_literal(as_of))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlake import DEFAULT_AS_OF, DEFAULT_LOADER
 from claimlake.operators.contracts import contract_failures, publish_if_valid
-from claimlake.plans import analytics, gold, jobs, scale, silver, workload
+from claimlake.plans import analytics, finance, gold, jobs, quarantine, research, scale, silver, workload
 from claimlake.session import kept_lake, scratch_lake
 from claimlake.sources.bronze import SOURCE_ORDER, SOURCES, bronze_table
 from claimlake.sources.lake import Lake
@@ -214,6 +214,12 @@ def full_refresh_raw_to_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
     return jobs.full_refresh(spark, raw_dir, scratch_lake(spark, "full_refresh"), AS_OF, DEFAULT_LOADER)
 
 
+def quarantine_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw to gold with bad rows set aside; returns which rows those were and why."""
+    rejected, _ = quarantine.quarantine_refresh(spark, raw_dir, scratch_lake(spark, "quarantine_refresh"), AS_OF, DEFAULT_LOADER)
+    return quarantine.quarantined_rows(rejected)
+
+
 # -- data-quality reports -----------------------------------------------------
 def silver_contract_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every check failure of the five silver tables as built."""
@@ -350,6 +356,38 @@ def payer_days_to_payment(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def claims_payer_at_service(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the patients' payer history; returns every claim with the payer in force when it started."""
+    s, lake = silver_tables(spark, raw_dir), scratch_lake(spark, "payer_history")
+    lake.replace_table(finance.payer_history(s["silver_encounters_fact"]), jobs.SILVER, "payer_history")
+    return finance.claims_payer_at_service(
+        s["silver_claims_fact"], lake.read(jobs.SILVER, "payer_history"), s["silver_patients_dim"], s["silver_payers_dim"]
+    )
+
+
+def _started_claims(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The rows of the claim fact without their totals."""
+    return silver.claim_rows(bronze(spark, raw_dir, "claims")).where(silver.has_required("silver_claims_fact"))
+
+
+def receivables_aging(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open claims and what they owe at every month end, by age of the claim."""
+    return finance.receivables_aging(_started_claims(spark, raw_dir), bronze(spark, raw_dir, "claims_transactions"), AS_OF)
+
+
+def unpaid_claims_reserve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What is still to be paid on claims already begun, per service month."""
+    return finance.unpaid_claims_reserve(_started_claims(spark, raw_dir), bronze(spark, raw_dir, "claims_transactions"), AS_OF)
+
+
+def deidentified_research_extract(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores patients and their care without identities; returns the patients."""
+    s = silver_tables(spark, raw_dir)
+    people = silver.patient_rows(bronze(spark, raw_dir, "patients"), AS_OF, "state")
+    lake = scratch_lake(spark, "research_extract")
+    return research.store_research_extract(people, s["silver_encounters_fact"], s["silver_claims_fact"], lake)
+
+
 def transfer_chain_roots(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Root row and depth of every ledger row's balance-transfer chain."""
     return analytics.transfer_chain_roots(bronze(spark, raw_dir, "claims_transactions"))
