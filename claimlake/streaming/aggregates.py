@@ -1,12 +1,15 @@
 """Running aggregates maintained micro-batch by micro-batch.
 
 Spark's streaming aggregation cannot count distinct values, so totals that
-need exact distinct counts are kept by a ``foreachBatch`` sink:
+need exact distinct counts are kept by a ``foreachBatch`` sink.  A batch
+stores what it brings and nothing else:
 
-* per key, exact decimal sums and row counts of every arriving row;
-* per key and counted column, the set of values already seen, stored as a
-  table partitioned by batch; a batch adds only the values it is first to
-  bring (a left-anti join), and the distinct count grows by that many.
+* per key, exact decimal sums and the number of its rows;
+* per key and counted column, the different values in it.
+
+So a batch costs the same however long the stream has run.  Readers add the
+batches up, which costs one grouping by key for the sums and one per counted
+column.
 
 Every write is keyed by the micro-batch number and recorded last, so a batch
 replayed after a failure overwrites its own partial output and a batch
@@ -31,7 +34,8 @@ class RunningAggregate:
 
     ``sums`` maps an output name to a numeric column (added exactly);
     ``row_counts`` names outputs counting rows; ``distincts`` maps an output
-    name to the column whose distinct values per key it counts.
+    name to the column whose distinct values per key it counts.  Rows with a
+    null key are left out.
     """
 
     lake: Lake
@@ -45,61 +49,18 @@ class RunningAggregate:
     def log(self) -> BatchLog:
         return BatchLog(self.lake, self.name)
 
-    def _key_schema(self, batch: DataFrame, extra: list[str]) -> str:
-        fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields if f.name in self.keys + extra]
-        return ", ".join(fields)
-
-    def _empty_totals(self, batch: DataFrame) -> DataFrame:
-        schema = ", ".join(
-            [self._key_schema(batch, [])]
-            + [f"`{n}` {_EXACT}" for n in self.sums]
-            + [f"`{n}` bigint" for n in [*self.row_counts, *self.distincts]]
-        )
-        return batch.sparkSession.createDataFrame([], schema)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Folds one micro-batch into the totals (the ``foreachBatch`` callback)."""
+        """Stores what one micro-batch adds to the totals (the ``foreachBatch`` callback)."""
         log = self.log
         last = log.last_committed()
         if last is not None and batch_id <= last:
             return
-        present = F.lit(True)
-        for k in self.keys:
-            present = present & F.col(k).isNotNull()
-        rows = batch.where(present).persist()
+        rows = batch.dropna(subset=self.keys).persist()
         try:
-            metrics = [F.sum(F.col(c).cast(_EXACT)).alias(n) for n, c in self.sums.items()]
-            metrics += [F.count(F.lit(1)).alias(n) for n in self.row_counts]
-            delta = rows.groupBy(*self.keys).agg(*metrics) if metrics else rows.select(*self.keys).distinct()
+            sums = [F.sum(F.col(c).cast(_EXACT)).cast(_EXACT).alias(n) for n, c in self.sums.items()]
+            log.write("totals", rows.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("_rows"), *sums), batch_id)
             for out, col in self.distincts.items():
-                part = f"seen_{out}"
-                seen = log.read_before(part, batch_id, self._key_schema(rows, [col]))
-                new = (
-                    rows.select(*self.keys, col)
-                    .where(F.col(col).isNotNull())
-                    .distinct()
-                    .join(seen, [*self.keys, col], "left_anti")
-                )
-                log.write(part, new, batch_id)
-                added = log.read_batch(part, batch_id).groupBy(*self.keys).agg(F.count(F.lit(1)).alias(out))
-                delta = delta.join(added, self.keys, "full")
-            prev = log.read_batch("totals", last) if last is not None else self._empty_totals(rows)
-            names = [*self.sums, *self.row_counts, *self.distincts]
-            d = delta.select(*self.keys, *[F.col(n).alias(f"_d_{n}") for n in names])
-            merged = prev.join(d, self.keys, "full").select(
-                *self.keys,
-                *[
-                    (F.coalesce(F.col(n), F.lit(0).cast(_EXACT)) + F.coalesce(F.col(f"_d_{n}"), F.lit(0).cast(_EXACT)))
-                    .cast(_EXACT)
-                    .alias(n)
-                    for n in self.sums
-                ],
-                *[
-                    (F.coalesce(F.col(n), F.lit(0)) + F.coalesce(F.col(f"_d_{n}"), F.lit(0))).cast("long").alias(n)
-                    for n in [*self.row_counts, *self.distincts]
-                ],
-            )
-            log.write("totals", merged, batch_id)
+                log.write(f"seen_{out}", rows.select(*self.keys, col).dropna(subset=[col]).distinct(), batch_id)
             log.commit(batch_id)
         finally:
             rows.unpersist()
@@ -109,5 +70,10 @@ class RunningAggregate:
         last = self.log.last_committed()
         if last is None:
             raise RuntimeError(f"no batch of {self.name} has been recorded yet")
-        totals = self.log.read_batch("totals", last)
-        return totals.withColumns({n: F.col(n).cast("double") for n in self.sums})
+        totals = self.log.read_through("totals", last).groupBy(*self.keys).agg(
+            F.sum("_rows").alias("_rows"), *[F.coalesce(F.sum(n).cast("double"), F.lit(0.0)).alias(n) for n in self.sums]
+        )
+        for out, col in self.distincts.items():
+            seen = self.log.read_through(f"seen_{out}", last).groupBy(*self.keys).agg(F.count_distinct(col).alias(out))
+            totals = totals.join(seen, self.keys, "left").fillna(0, [out])
+        return totals.select(*self.keys, *self.sums, *[F.col("_rows").alias(n) for n in self.row_counts], *self.distincts)

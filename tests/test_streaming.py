@@ -13,6 +13,7 @@ from claimlake.sources.lake import Lake
 from claimlake.sources.raw import as_text
 from claimlake.streaming import incremental
 from claimlake.streaming import jobs as sj
+from claimlake.streaming.aggregates import RunningAggregate
 
 
 def bag(df, cols=None):
@@ -172,3 +173,14 @@ def test_bronze_ingest_from_landed_csv(spark, odd_dir):
     )
     got = sj.ingest_bronze_stream(spark, landing, lake, fmt="csv")
     assert bag(got) == bag(runbook.bronze(spark, odd_dir, "claims_transactions"))
+
+
+def test_a_batch_stores_only_what_it_brings(spark, tmp_path):
+    agg = RunningAggregate(Lake(spark, str(tmp_path)), "t", ["k"], sums={"total": "x"}, row_counts=["rows"], distincts={"ids": "id"})
+    schema = "k string, id string, x double"
+    first = spark.createDataFrame([("a", "1", 0.1), ("a", "2", 0.2), ("b", None, None), (None, "3", 1.0)], schema)
+    second = spark.createDataFrame([("a", "2", 0.3), ("a", "4", None)], schema)
+    for batch, number in ((first, 0), (first, 0), (second, 1)):  # the first one is delivered twice
+        agg.apply(batch, number)
+    assert [r["k"] for r in agg.log.read_batch("totals", 1).collect()] == ["a"]
+    assert sorted(tuple(r) for r in agg.result().collect()) == [("a", 0.6, 4, 3), ("b", 0.0, 1, 0)]
