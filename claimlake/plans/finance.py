@@ -21,13 +21,13 @@ MONTHS_TO_OLDEST = 5
 
 
 def month_number(at: Column) -> Column:
-    """Calendar months as consecutive numbers."""
-    return F.year(at) * 12 + F.month(at) - 1
+    """Calendar months since January 1970; ``at`` stands in it once, as parsing a date is costly."""
+    return F.floor(F.months_between(F.to_date(at), F.lit("1970-01-01").cast("date"), False)).cast("int")
 
 
 def month_start(number: Column) -> Column:
     """Midnight at the start of a numbered month."""
-    return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, F.lit(12)) + 1, F.lit(1)).cast("timestamp_ntz")
+    return F.make_date(F.floor(number / 12).cast("int") + 1970, F.pmod(number, F.lit(12)) + 1, F.lit(1)).cast("timestamp_ntz")
 
 
 def month_name(number: Column) -> Column:
