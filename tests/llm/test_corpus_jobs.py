@@ -206,3 +206,9 @@ def test_pipeline_stages_keep_the_columns(spark, rows, folder):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
     left = {r["doc_id"] for r in docs.collect()}
     assert left and len(left) < len(rows) - 12
+
+
+def test_documents_stay_if_none_has_a_language(spark, folder):
+    data = [(1, "some words", None, "s", 10), (2, "é", None, None, 1), (3, "12 %", None, "s", 4), (4, None, None, "s", 0), (5, "", None, "s", 0)]
+    left = corpus_pipeline.identify_language(spark, spark.createDataFrame(data, SCHEMA), folder).collect()
+    assert sorted(map(tuple, left)) == data[:2]
