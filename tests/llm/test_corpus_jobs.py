@@ -212,3 +212,15 @@ def test_documents_stay_if_none_has_a_language(spark, folder):
     data = [(1, "some words", None, "s", 10), (2, "é", None, None, 1), (3, "12 %", None, "s", 4), (4, None, None, "s", 0), (5, "", None, "s", 0)]
     left = corpus_pipeline.identify_language(spark, spark.createDataFrame(data, SCHEMA), folder).collect()
     assert sorted(map(tuple, left)) == data[:2]
+
+
+def test_null_and_reused_ids_lose_no_text(spark, folder):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choice(WORDS) + str(rng.randint(0, 300)) for _ in range(50)) for _ in range(9)]
+    data = [(None if k < 3 else 7 if k < 6 else k, t, "en", None if k % 2 else "s", None) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame([*data, data[0], data[3], (8, texts[7], "en", "s", None)], SCHEMA)
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, folder).checkpoint()
+    assert sorted(r["text"] for r in single.collect()) == sorted(texts)
+    whole = spark.createDataFrame([(*r[:3], "s", None) for r in [*data, data[0]]], SCHEMA)  # the only source is taken once
+    mixed = corpus_pipeline.mix_sources(spark, whole, folder).collect()
+    assert sorted(r["text"] for r in mixed) == sorted([*texts, texts[0]])
