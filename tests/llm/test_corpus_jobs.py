@@ -224,3 +224,19 @@ def test_null_and_reused_ids_lose_no_text(spark, folder):
     whole = spark.createDataFrame([(*r[:3], "s", None) for r in [*data, data[0]]], SCHEMA)  # the only source is taken once
     mixed = corpus_pipeline.mix_sources(spark, whole, folder).collect()
     assert sorted(r["text"] for r in mixed) == sorted([*texts, texts[0]])
+
+
+def test_a_shared_line_survives_if_its_newest_holder_has_a_copy(spark, folder):
+    rng = random.Random(13)
+
+    def text(n):
+        return " ".join(rng.choice(WORDS) + str(rng.randint(0, 300)) for _ in range(n))
+
+    line, long_text = text(8), text(6000)
+    texts = [text(50), text(50), text(50), text(50), long_text, long_text]
+    docs = spark.createDataFrame([(k, f"{t}\n{line}", "en", "s", None) for k, t in enumerate(texts)], SCHEMA)
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, folder).checkpoint()
+    left = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert sorted(left) == [0, 1, 2, 3, 5]
+    assert [k for k, t in left.items() if line in t] == [5]
