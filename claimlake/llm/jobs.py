@@ -38,15 +38,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number and hash of every document's token ids, and the hash of the text decoded from them."""
-    return encoded_digests(_documents(spark, folder))
+    return encoded_documents(_documents(spark, folder)).drop("ids")
 
 
-def encoded_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of ``docs`` (doc_id, text); null counts as empty."""
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256`` of ``docs`` (doc_id, text); null counts as empty.
+
+    ``ids`` holds the token ids as little-endian unsigned 32-bit integers.
+    """
     tokenizer = bpe.load(docs.sparkSession)
     ids = docs.select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
     return ids.select(
         "doc_id",
+        "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),

@@ -240,3 +240,10 @@ def test_a_shared_line_survives_if_its_newest_holder_has_a_copy(spark, folder):
     left = {r["doc_id"]: r["text"] for r in docs.collect()}
     assert sorted(left) == [0, 1, 2, 3, 5]
     assert [k for k, t in left.items() if line in t] == [5]
+
+
+def test_the_last_stage_returns_the_token_ids(spark, rows, folder):
+    library = Tokenizer.from_file(bpe.default_tokenizer())
+    got = corpus_pipeline.encode_tokens(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    ids = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in got}
+    assert ids == {i: library.encode(t or "", add_special_tokens=False).ids for i, t, *_ in rows}
