@@ -18,12 +18,15 @@ from claimlake.session import cut_lineage
 
 WHITE = " \t\n\x0b\f\r"
 FEATURES = ("words", "word_length", "symbols", "repeated_lines", "repeated_words")
-#: Smallest spread of each feature; keeps features that hardly vary from rejecting slight deviations.
-FLOORS = (0.8, 0.12, 0.15, 0.25, 0.15)
+#: Variance that chance alone gives each feature of a text, times its words: word lengths vary by about half their
+#: mean, the root of a count of single events by 1/4, and repeated words come five at a time.
+NOISE = (0.0, 0.3, 0.25, 0.25, 1.25)
+#: Smallest spread of the logarithm of the length, which chance does not set.
+LENGTH_SPREAD = 0.25
 #: Share of a group that estimates rest on, refinements, and documents of the whole table mixed into each group.
 CENTRAL, STEPS, SHARED = 0.75, 3, 30.0
-#: Medians of the squared distance for five normal features, and the largest one accepted (far beyond the 0.9999 quantile).
-MEDIAN, LIMIT = 4.351, 45.0
+#: Median and 0.9999 quantile of the squared distance for five normal features (chi-square); the latter is the largest one accepted.
+MEDIAN, LIMIT = 4.351, 25.745
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -98,11 +101,21 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _floor(i: int) -> Column:
+    """Smallest variance of a feature in a group: the noise in a text of the group's usual length, ``exp(c_0)`` words."""
+    return F.lit(NOISE[i]) * F.exp(-F.col("c_0")) + F.lit(0.0 if i else LENGTH_SPREAD**2)
+
+
 def _distance(rows: DataFrame) -> DataFrame:
-    """Adds ``distance``, the squared Mahalanobis distance, from each row's ``c_i`` and factor ``l_i_j``."""
+    """Adds ``distance``, the squared Mahalanobis distance, from each row's ``c_i``, ``v_i_i`` and factor ``l_i_j``.
+
+    Texts shorter than usual have more noise, so their deviations count less.
+    """
+    shorter = F.greatest(F.exp(-F.col("words")) - F.exp(-F.col("c_0")), F.lit(0.0))
     for i, name in enumerate(FEATURES):
         known = sum((F.col(f"l_{i}_{j}") * F.col(f"z_{j}") for j in range(i)), F.lit(0.0))
-        rows = rows.withColumn(f"z_{i}", (F.col(name) - F.col(f"c_{i}") - known) / F.col(f"l_{i}_{i}"))
+        deviation = (F.col(name) - F.col(f"c_{i}")) / F.sqrt(1 + NOISE[i] * shorter / F.col(f"v_{i}_{i}"))
+        rows = rows.withColumn(f"z_{i}", (deviation - known) / F.col(f"l_{i}_{i}"))
     total = sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(len(FEATURES))), F.lit(0.0))
     return rows.withColumn("distance", total)
 
@@ -141,11 +154,11 @@ def _estimates(central: DataFrame) -> DataFrame:
     groups = groups.withColumns({c: (F.col(c) + SHARED * mean[c]) / weight for c in names})
     groups = groups.withColumns({f"c_{i}": F.col(f"s_{i}") for i in range(n)})
     spread = {
-        f"v_{i}_{j}": F.col(f"q_{i}_{j}") - F.col(f"s_{i}") * F.col(f"s_{j}") + F.lit(FLOORS[i] ** 2 if i == j else 0.0)
+        f"v_{i}_{j}": F.col(f"q_{i}_{j}") - F.col(f"s_{i}") * F.col(f"s_{j}") + (_floor(i) if i == j else F.lit(0.0))
         for i, j in pairs
     }
-    factors = [f"l_{i}_{j}" for i, j in pairs]
-    return _factor(groups.withColumns(spread)).select("lang", "source", *[f"c_{i}" for i in range(n)], *factors)
+    shown = [f"c_{i}" for i in range(n)] + [f"v_{i}_{i}" for i in range(n)] + [f"l_{i}_{j}" for i, j in pairs]
+    return _factor(groups.withColumns(spread)).select("lang", "source", *shown)
 
 
 def robust_outliers(docs: DataFrame) -> DataFrame:
@@ -163,9 +176,15 @@ def robust_outliers(docs: DataFrame) -> DataFrame:
     quartiles = rows.groupBy("lang", "source").agg(
         *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"p_{i}") for i, name in enumerate(FEATURES)]
     )
-    start = quartiles.withColumns({f"c_{i}": F.col(f"p_{i}")[1] for i in range(len(FEATURES))}).withColumns(
+    start = quartiles.withColumns({f"c_{i}": F.col(f"p_{i}")[1] for i in range(len(FEATURES))})
+    start = start.withColumns(
+        {
+            f"v_{i}_{i}": F.greatest(F.pow((F.col(f"p_{i}")[2] - F.col(f"p_{i}")[0]) / 1.349, F.lit(2)), _floor(i))
+            for i in range(len(FEATURES))
+        }
+    ).withColumns(
         {
-            f"l_{i}_{j}": F.greatest((F.col(f"p_{i}")[2] - F.col(f"p_{i}")[0]) / 1.349, F.lit(FLOORS[i])) if i == j else F.lit(0.0)
+            f"l_{i}_{j}": F.sqrt(f"v_{i}_{i}") if i == j else F.lit(0.0)
             for i in range(len(FEATURES))
             for j in range(i + 1)
         }

@@ -247,3 +247,24 @@ def test_the_last_stage_returns_the_token_ids(spark, rows, folder):
     got = corpus_pipeline.encode_tokens(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
     ids = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in got}
     assert ids == {i: library.encode(t or "", add_special_tokens=False).ids for i, t, *_ in rows}
+
+
+def test_a_document_extreme_in_one_statistic_is_rejected(spark, tmp_path):
+    rng = random.Random(14)
+
+    def words(n):
+        return [rng.choice(WORDS) for _ in range(n)]
+
+    passage = words(23)
+    odd = {
+        900: " ".join(words(2500)),
+        901: " ".join(w * 4 for w in words(240)),
+        902: " ".join(w + "%" * (k % 3 == 0) for k, w in enumerate(words(240))),
+        903: " ".join(words(180)) + "\n" + "\n".join(words(60)),
+        904: " ".join([*words(100), *passage, *words(94), *passage]),
+    }
+    texts = {k: " ".join(words(rng.randint(200, 280))) for k in range(300)} | odd
+    spark.createDataFrame([(k, t, "en", "s", None) for k, t in texts.items()], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.quality_outliers(spark, str(tmp_path)).collect()
+    assert not any(r["base_failed"] for r in got)
+    assert {r["doc_id"] for r in got if not r["kept"]} == set(odd)
