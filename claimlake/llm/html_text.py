@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SILENT = frozenset("head script style noscript template svg math iframe object canvas audio video select datalist textarea".split())
+SILENT = frozenset("head script style noscript template svg annotation annotation-xml iframe object canvas audio video select datalist textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -42,8 +42,9 @@ CLOSED_BY = {
 SCOPES = frozenset("table ul ol dl article section div body html main aside nav header footer form blockquote td th".split())
 
 CONTENT_TAGS = frozenset("article main".split())
-ASIDE_TAGS = frozenset("nav footer aside form menu dialog button search fieldset".split())
-ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar toolbar".split())
+ASIDE_TAGS = frozenset("nav footer aside menu dialog button search".split())
+FORM_TAGS = frozenset("form fieldset".split())
+ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
 #: Words in class names and ids that mark what surrounds an article, and the article itself.
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promoted promotion banner cookie cookies consent "
@@ -55,7 +56,7 @@ CONTENT_WORDS = frozenset("article content entry main post story text".split())
 
 #: Weights of the score, positive for content.
 START, PER_WORD, PER_LINK, SENTENCE = -1.5, 0.8, -5.0, 0.5
-IN_CONTENT, NAMED_CONTENT, IN_ASIDE, IN_HEADER, HEADING = 5.0, 1.5, -40.0, -9.0, 1.0
+IN_CONTENT, NAMED_CONTENT, IN_ASIDE, NAMED_ASIDE, IN_HEADER, HEADING = 5.0, 1.5, -40.0, -8.0, -9.0, 1.0
 #: Smoothness between neighbours, less with every step between them in the page's tree, and within an element.
 NEIGHBOURS, SAME_ELEMENT = 2.0, 1.5
 UNIT = 1000
@@ -65,10 +66,17 @@ UNIT = 1000
 class Element:
     tag: str
     number: int
-    depth: int
-    prior: float
-    in_content: bool
-    silent: bool
+    above: Element | None = None
+    silent: bool = False
+    names: set[str] = field(default_factory=set)
+    article: bool = False
+    in_article: bool = False
+    aside: bool = False
+    #: Characters below the element outside links, and those of them in articles.
+    text: int = 0
+    article_text: int = 0
+    prior: float = 0.0
+    in_content: bool = False
 
 
 @dataclass
@@ -86,8 +94,8 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.stack = [Element("", 0, 0, 0.0, False, False)]
-        self.made = 0
+        self.elements = [Element("", 0)]
+        self.stack = self.elements[:]
         self.links = 0
         self.fresh = True
 
@@ -105,9 +113,14 @@ class BlockReader(HTMLParser):
             if self.stack[k].tag in SCOPES:
                 break
         above = self.stack[-1]
-        self.made += 1
-        prior, in_content = self._prior(tag, {k: v or "" for k, v in attrs}, above)
-        self.stack.append(Element(tag, self.made, above.depth + 1, above.prior + prior, in_content, above.silent or tag in SILENT))
+        given = {k: v or "" for k, v in attrs}
+        names = [words_of_name(name) for name in f"{given.get('class', '')} {given.get('id', '')}".split()]
+        hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
+        e = Element(tag, len(self.elements), above, above.silent or tag in SILENT, set().union(*names), is_article(tag, names))
+        e.in_article = above.in_article or e.article
+        e.aside = tag in ASIDE_TAGS or given.get("role", "").lower() in ASIDE_ROLES or hidden
+        self.elements.append(e)
+        self.stack.append(e)
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs) -> None:
@@ -135,22 +148,56 @@ class BlockReader(HTMLParser):
             self.blocks.append(Block(holders[-1], tuple(e.number for e in holders[-8:]), heading=holders[-1].tag[:1] == "h" and holders[-1].tag[1:].isdigit()))
             self.fresh = False
         self.blocks[-1].text.append(data)
-        self.blocks[-1].linked += len(data) if self.links else 0
-
-    @staticmethod
-    def _prior(tag: str, attrs: dict[str, str], above: Element) -> tuple[float, bool]:
-        """What an element adds to the score of all blocks below it, and whether they lie in content."""
-        names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{attrs.get('class', '')} {attrs.get('id', '')}").lower()))
-        hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in attrs.get("style", "").replace(" ", "")
-        if tag in ("html", "body"):
-            return 0.0, above.in_content
-        if tag in CONTENT_TAGS and not names & ASIDE_WORDS:
-            return (0.0 if above.in_content else IN_CONTENT), True
-        if tag in ASIDE_TAGS or attrs.get("role", "").lower() in ASIDE_ROLES or names & ASIDE_WORDS or hidden:
-            return IN_ASIDE, above.in_content
-        if tag == "header" or "header" in names:
-            return (0.0 if above.in_content else IN_HEADER), above.in_content
-        return (NAMED_CONTENT if names & CONTENT_WORDS and not above.in_content else 0.0), above.in_content
+        if self.links:
+            self.blocks[-1].linked += len(data)
+        else:
+            self.stack[-1].text += len(data)
+            self.stack[-1].article_text += len(data) if self.stack[-1].in_article else 0
+
+    def close(self) -> None:
+        """Ends the page and rates all elements, each after the one around it."""
+        super().close()
+        for e in reversed(self.elements[1:]):
+            e.above.text += e.text
+            e.above.article_text += e.article_text
+        for e in self.elements[1:]:
+            self._rate(e, e.above)
+
+    def _holds_page(self, e: Element) -> bool:
+        """Whether an element holds most of the page's text or its article, whatever its name says."""
+        page = self.elements[0]
+        elsewhere = page.article_text - e.article_text
+        return (2 * e.text > page.text and 4 * elsewhere < e.text) or (e.article_text > elsewhere and 4 * e.article_text > page.text)
+
+    def _rate(self, e: Element, above: Element) -> None:
+        """Sets what an element and those around it add to the score of blocks in it, and whether these lie in content."""
+        e.prior, e.in_content = above.prior, above.in_content
+        if e.tag in ("html", "body"):
+            return
+        if e.article or (e.tag in CONTENT_TAGS and self._holds_page(e)):
+            e.prior += 0.0 if above.in_content else IN_CONTENT
+            e.in_content = True
+        elif e.aside:
+            e.prior += IN_ASIDE
+        elif (e.tag in FORM_TAGS or e.names & ASIDE_WORDS) and not self._holds_page(e):
+            e.prior += NAMED_ASIDE - (IN_CONTENT if above.in_content else 0.0)
+            e.in_content = False
+        elif (e.tag == "header" or "header" in e.names) and not self._holds_page(e):
+            e.prior += 0.0 if above.in_content else IN_HEADER
+        elif e.names & CONTENT_WORDS and not above.in_content:
+            e.prior += NAMED_CONTENT
+
+
+def words_of_name(name: str) -> set[str]:
+    """Lower-case words of a class name or id, which hyphens, digits or capitals part."""
+    return set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+
+
+def is_article(tag: str, names: Sequence[set[str]]) -> bool:
+    """Whether an element is an article by its tag, and not only a comment or the like by its names."""
+    return tag in CONTENT_TAGS and (
+        not any(n & ASIDE_WORDS for n in names) or any(n & CONTENT_WORDS and not n & ASIDE_WORDS for n in names)
+    )
 
 
 def score(block: Block, text: str) -> float:

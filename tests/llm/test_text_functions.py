@@ -141,6 +141,38 @@ def test_a_page_without_an_article_tag_gives_its_article():
     ]
 
 
+ARTICLE = "<h1>A headline</h1><p>First long paragraph about the matter at hand, with many words in it.</p><p>Another one follows it, as usual.</p>"
+AROUND = "<nav><a href=/>Home</a></nav>{}<div class=share-bar>Share this with all of your good friends, if you like.</div><footer>Imprint</footer>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        AROUND.format(f"<article class='post category-legal'>{ARTICLE}</article>"),
+        AROUND.format(f"<article class='post comments-open'>{ARTICLE}</article>"),
+        f"<div id='page' class='no-sidebar'>{AROUND.format(f'<div>{ARTICLE}</div>')}</div>",
+        f"<form id='aspnetForm' action='x'>{AROUND.format(f'<div>{ARTICLE}</div>')}</form>",
+    ],
+)
+def test_names_and_forms_around_an_article_do_not_hide_it(page):
+    assert html_text.main_text(f"<html><body>{page}</body></html>").split("\n\n") == [
+        "A headline",
+        "First long paragraph about the matter at hand, with many words in it.",
+        "Another one follows it, as usual.",
+    ]
+
+
+def test_comments_longer_than_the_article_go():
+    comment = "<article class=comment-body><p>I think this is a long reader comment and it should go away.</p></article>"
+    page = f"<article>{ARTICLE}</article><div id=comments>{comment * 9}</div>"
+    assert "reader" not in html_text.main_text(page) and "Another one" in html_text.main_text(page)
+
+
+def test_formulas_stay_in_their_paragraph():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
+    assert html_text.main_text(f"<article><p>We know that {formula} holds here.</p></article>") == "We know that a=2 holds here."
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "</div></div>", "<!-- x", "<table><tr><td>", "&#0;&bogus;", "<nav><p>Menu only</nav>"])
 def test_broken_and_empty_pages_do_not_fail(page):
     assert isinstance(html_text.main_text(page), str)
