@@ -94,3 +94,70 @@ def targets(sizes, weights=(5, 2, 1), epochs=3):
         left -= sum(out[s] for s in above)
         open_ -= above
     return out
+
+
+def in_turn_order(rows):
+    """conv_id -> [(turn, role, text)] with null turns first."""
+    out = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        out[conv_id].append((turn, role, text))
+    return {c: sorted(t, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2])) for c, t in out.items()}
+
+
+def opening_nodes(conversations):
+    """All nodes of the trie of conv_id -> [(role, text)], as rows in the order of ``prefix_tree``'s columns."""
+    members = defaultdict(list)
+    for conv_id, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children = defaultdict(list)
+    for opening in members:
+        if opening:
+            children[opening[:-1]].append(opening)
+    leaves, saved, out = {}, {}, []
+    for opening in sorted(members, key=len, reverse=True):
+        below = children[opening]
+        leaves[opening] = sum(leaves[o] for o in below) or 1
+        own = (len(members[opening]) - 1) * len(opening[-1][1].encode()) if opening else 0
+        saved[opening] = own + sum(saved[o] for o in below)
+        ends = ",".join(str(c) for c in sorted(members[opening]) if len(conversations[c]) == len(opening))
+        parent = min(members[opening[:-1]]) if opening else None
+        out.append((min(members[opening]), len(opening), parent, len(members[opening]), len(below), leaves[opening], saved[opening], sha(ends)))
+    return out
+
+
+ROLES = {"": "us", "s": "u", "u": "a", "a": "u"}
+
+
+def repaired_conversation(turns):
+    """(blank, duplicate, truncated, illegal, cost, audit, hash of the mended turns) of [(role, text)], by trying all states in turn."""
+    faults, seen = [], set()
+    for role, text in turns:
+        words = text.strip(BLANKS)
+        faults.append("blank" if not words else "duplicate" if (role, text) in seen else "truncated" if words[-1] not in ".!?" else "")
+        seen.add((role, text))
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(turns, turns[1:]))
+    best = {"": (0, "", ())}  # by the last role's letter: the cheapest, then first by letters
+    for role_text, fault in [*zip(turns, faults, strict=True), (None, "")]:
+        for _ in range(2):  # up to two insertions before the next turn
+            for state, (cost, audit, out) in list(best.items()):
+                new = "a" if state == "u" else "u"
+                way = (cost + 5, audit + "I", (*out, ("assistant" if new == "a" else "user") + ":"))
+                best[new] = min(best.get(new, way), way)
+        if role_text is None:
+            break
+        role, text = role_text
+        after = {}
+        for state, (cost, audit, out) in best.items():
+            ways = [(state, (cost + 2, audit + "D", out))]
+            if fault not in ("blank", "duplicate"):
+                stays = 5 * (fault == "truncated")
+                if role[:1] and role[:1] in ROLES[state]:
+                    ways.append((role[:1], (cost + stays, audit + "K", (*out, f"{role}:{text}"))))
+                new = "a" if state == "u" else "u"
+                ways.append((new, (cost + 1 + stays, audit + "R", (*out, ("assistant:" if new == "a" else "user:") + text))))
+            for new, way in ways:
+                after[new] = min(after.get(new, way), way)
+        best = after
+    cost, audit, out = min(best[s] for s in ("", "a") if s in best)
+    return faults.count("blank"), faults.count("duplicate"), faults.count("truncated"), illegal, cost, audit, sha("\n".join(out))
