@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.llm import bpe, html_text, language, line_dedup, mixing, outliers, packing, sharding, simhash
+from claimlake.llm import bpe, html_text, language, line_dedup, mixing, outliers, packing, sharding, shingle_join, simhash
 from claimlake.llm.rows import pass_few_texts
 
 
@@ -78,6 +78,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their different runs of three words."""
+    return shingle_join.similar_documents(_documents(spark, folder), shingle=3, percent=90)
+
+
 def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether it is usual for its language and source."""
     return outliers.robust_outliers(_documents(spark, folder))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlake.llm.words import word_blocks
+from claimlake.llm.words import mix, shingle_hashes
 
 #: Bins per document as a power of two, and bits stored of each: 128 bytes in all.
 BIN_BITS, KEPT_BITS = 9, 2
@@ -25,35 +25,12 @@ BINS = 1 << BIN_BITS
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Steps of the random walks that are worked out ahead.
 STEPS = 680
-REMEMBERED = 250_000
-
-
-class _Hashes(dict):
-    """Hashes of the words met so far; starts anew when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = xxhash.xxh64_intdigest(word)
-        if len(word) <= 64:
-            self[word] = value
-        return value
-
-
-_HASHES = _Hashes()
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    """Spreads every input bit over all output bits (the finalizer of splitmix64)."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
 
 
 def _walk(bins: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Where the walks of empty ``bins`` look at the given steps."""
     start = bins.astype("uint64") << np.uint64(40)
-    return (_mix(start + steps.astype("uint64") + np.uint64(1)) >> np.uint64(64 - BIN_BITS)).astype("int64")
+    return (mix(start + steps.astype("uint64") + np.uint64(1)) >> np.uint64(64 - BIN_BITS)).astype("int64")
 
 
 @functools.lru_cache(1)
@@ -68,22 +45,12 @@ def smallest_hashes(text: str, shingle: int = 5) -> np.ndarray:
     without words counts as one empty shingle.
     """
     bins = np.full(BINS, EMPTY)
-    short = np.zeros(0, "uint64")
     found = False
-    for words in word_blocks(text.encode(), shingle - 1):
-        h = np.fromiter(map(_HASHES.__getitem__, words), "uint64", len(words))
-        n = len(h) - shingle + 1
-        if n < 1:
-            short = h
-            continue
-        mixed = h[:n].copy()
-        for k in range(1, shingle):
-            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + h[k : k + n]
-        mixed = _mix(mixed)
-        np.minimum.at(bins, mixed >> np.uint64(64 - BIN_BITS), mixed)
+    for hashes in shingle_hashes(text.encode(), shingle):
+        np.minimum.at(bins, hashes >> np.uint64(64 - BIN_BITS), hashes)
         found = True
     if not found:
-        one = np.uint64(xxhash.xxh64_intdigest(short.tobytes()))
+        one = np.uint64(xxhash.xxh64_intdigest(b""))
         bins[int(one >> np.uint64(64 - BIN_BITS))] = one
     return bins
 
@@ -114,7 +81,7 @@ def fingerprint_of(text: str, shingle: int = 5) -> bytes:
     hash that fills many bins would agree by chance in all of them or none.
     """
     own = np.arange(BINS, dtype="uint64") << np.uint64(32)
-    low = _mix(fill_empty(smallest_hashes(text, shingle)) ^ own).astype("uint8")
+    low = mix(fill_empty(smallest_hashes(text, shingle)) ^ own).astype("uint8")
     return np.packbits((low[:, None] >> np.arange(KEPT_BITS, dtype="uint8")) & 1).tobytes()
 
 

@@ -161,3 +161,30 @@ def repaired_conversation(turns):
         best = after
     cost, audit, out = min(best[s] for s in ("", "a") if s in best)
     return faults.count("blank"), faults.count("duplicate"), faults.count("truncated"), illegal, cost, audit, sha("\n".join(out))
+
+
+def similar_documents(docs, n=3, percent=90):
+    """doc_id -> (number of different shingles, smallest reachable doc_id), comparing every pair of different sets."""
+    sets = {}
+    for doc_id, text in docs:
+        words = WORD.findall(lower_ascii(text or ""))
+        sets[doc_id] = frozenset(tuple(words[k : k + n]) for k in range(max(1, len(words) - n + 1))) if words else frozenset()
+    least = {}
+    for doc_id in sorted(sets, reverse=True):
+        least[sets[doc_id]] = doc_id
+    owner = {s: s for s in least}
+
+    def root(s):
+        while owner[s] is not s:
+            s = owner[s]
+        return s
+
+    order = sorted((s for s in least if s), key=len)
+    for k, a in enumerate(order):
+        for b in order[k + 1 :]:
+            if 100 * len(a) < percent * len(b):
+                break
+            if 100 * len(a & b) >= percent * len(a | b):
+                x, y = sorted((root(a), root(b)), key=least.get)
+                owner[y] = x
+    return {doc_id: (len(s), least[root(s)] if s else doc_id) for doc_id, s in sets.items()}
