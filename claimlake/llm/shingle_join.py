@@ -258,9 +258,12 @@ def similar_documents(
     sets = cut_lineage(some.groupBy("key").agg(*same, named).select("key", "n", "first", "lead", "bits", "of.doc_id", "of.h"))
 
     behind = Window.partitionBy("token")
-    tokens = sets.select("key", F.explode("first").alias("token")).withColumn("members", F.count(F.lit(1)).over(behind)).where("members > 1")
-    bitmaps = sets.select("key", "n", "lead", "bits")
-    groups = _in_blocks(tokens.join(bitmaps, "key"), "token", F.ceil(F.col("members") / group_sets)).drop("members")
+    tokens = sets.select(F.xxhash64("key").alias("id"), F.explode("first").alias("token"))
+    counted = tokens.select("id", F.count(F.lit(1)).over(behind).alias("members"), F.bit_xor("id").over(behind).alias("ids")).where("members > 1")
+    # The same sets often lie behind many shingles; they are compared once.
+    different = counted.withColumn("group", F.xxhash64("members", "ids")).repartition("id").dropDuplicates(["id", "group"])
+    bitmaps = sets.select(F.xxhash64("key").alias("id"), "key", "n", "lead", "bits")
+    groups = _in_blocks(different.join(bitmaps, "id"), "group", F.ceil(F.col("members") / group_sets)).drop("members", "ids", "id")
     family = connected_components(links_in_groups(groups, percent), "a", "b").withColumnRenamed("node", "key")
 
     members = sets.drop("first").join(family, "key").withColumn("total", F.sum("n").over(Window.partitionBy("component")))
