@@ -61,6 +61,22 @@ def rollup_join(
     )
 
 
+def aligned_pieces(first: Column, after: Column) -> Column:
+    """The largest aligned pieces that make up the whole numbers from ``first`` to before ``after``.
+
+    A piece of size k and place n covers the 2^k numbers from n * 2^k on.
+    There are at most two of each size.
+    """
+
+    def ends(size: Column) -> Column:
+        left, right = F.ceil(first / F.pow(F.lit(2), size)), F.floor(after / F.pow(F.lit(2), size))
+        piece = lambda odd, place: F.when((left < right) & (odd % 2 != 0), F.struct(size.alias("size"), place.cast("long").alias("place")))
+        return F.array(piece(left, left), piece(right, right - 1))
+
+    sizes = F.sequence(F.lit(0), F.ceil(F.log2(after - first)).cast("int"))
+    return F.filter(F.flatten(F.transform(sizes, ends)), lambda p: p.isNotNull())
+
+
 def range_join(
     spans: DataFrame,
     points: DataFrame,
@@ -73,27 +89,30 @@ def range_join(
     """Pairs of span and point rows with equal ``key`` and start <= at <= end.
 
     ``end`` must already be filled (open spans closed at the run clock).
-    Both sides are cut into time buckets of ``bucket_days`` days: a span is
-    repeated for each bucket it touches and a point lands in exactly one, so
-    the equi-join on (key, bucket) only compares rows that can match and each
-    match is found once.  Spans with end before start cover nothing.  The
-    output has the span's columns, then the point's columns without ``key``.
+    Time is cut into buckets of ``bucket_days`` days, pairs of buckets, pairs
+    of those and so on.  A span is repeated once for each of the largest such
+    pieces that make it up, so at most about twice the logarithm of its number
+    of buckets, however long it is.  A point meets one piece of each size that
+    spans of its key have.  The equi-join on (key, piece) finds each match
+    once.  Spans with end before start cover nothing.  The output has the
+    span's columns, then the point's columns without ``key``.
     """
 
     def bucket(c: str) -> Column:
         return F.floor(F.unix_date(F.to_date(F.col(c))) / F.lit(bucket_days)).cast("long")
 
-    s = spans.where(F.col(end) >= F.col(start)).withColumn(
-        "_s_bucket", F.explode(F.sequence(bucket(start), bucket(end)))
-    )
-    p = points.withColumnRenamed(key, "_p_key").withColumn("_p_bucket", bucket(at))
+    s = spans.where(F.col(end) >= F.col(start)).withColumn("_s_bucket", F.explode(aligned_pieces(bucket(start), bucket(end) + 1)))
+    sizes = s.groupBy(F.col(key).alias("_p_key")).agg(F.collect_set("_s_bucket.size").alias("_sizes"))
+    p = points.withColumnRenamed(key, "_p_key").join(sizes, "_p_key").withColumn("_p_size", F.explode("_sizes")).drop("_sizes")
+    p = p.withColumn("_p_place", F.floor(bucket(at) / F.pow(F.lit(2), "_p_size")).cast("long"))
     cond = (
         (F.col(key) == F.col("_p_key"))
-        & (F.col("_s_bucket") == F.col("_p_bucket"))
+        & (F.col("_s_bucket.size") == F.col("_p_size"))
+        & (F.col("_s_bucket.place") == F.col("_p_place"))
         & (F.col(at) >= F.col(start))
         & (F.col(at) <= F.col(end))
     )
-    return s.join(p, cond, "inner").drop("_s_bucket", "_p_bucket", "_p_key")
+    return s.join(p, cond, "inner").drop("_s_bucket", "_p_key", "_p_size", "_p_place")
 
 
 def latest_per_key(

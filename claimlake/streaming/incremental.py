@@ -3,12 +3,13 @@
 Instead of reloading everything, each batch is merged into the stored table
 by key.  Batch numbers are recorded after the merge is written, so a batch
 applied again after a restart is recognised and skipped.  A merge writes the
-batch's own rows and nothing else; readers take the newest row of each key.
+batch's own rows; readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +17,22 @@ from pyspark.sql import functions as F
 from claimlake import DEFAULT_AS_OF
 from claimlake.plans import silver
 from claimlake.sources.lake import Lake
-from claimlake.streaming.state import BatchLog
+from claimlake.streaming.runs import MergedRuns, newest
 
 
 class KeyedTable:
     """A table merged batch by batch on one key, with recorded batch numbers."""
 
     def __init__(self, lake: Lake, name: str, key: str):
-        self.lake, self.name, self.key = lake, name, key
-        self.log = BatchLog(lake, name)
+        self.runs = MergedRuns(lake, name, key, partial(newest, key=key))
 
     def applied(self, batch_no: int) -> bool:
-        last = self.log.last_committed()
+        last = self.runs.last_batch()
         return last is not None and batch_no <= last
 
     def current(self) -> DataFrame | None:
-        last = self.log.last_committed()
-        if last is None:
-            return None
-        rows = self.log.read_through("table", last)
-        newest_first = [self.key, "batch", *[c for c in rows.columns if c not in (self.key, "batch")]]
-        columns = [c for c in rows.columns if c != "batch"]
-        return one_row_per_key(rows.select(*newest_first), self.key).select(*columns)
+        rows = self.runs.rows()
+        return None if rows is None else rows.drop("batch")
 
     def merge(self, rows: DataFrame, batch_no: int, base: DataFrame | None = None) -> None:
         """Replaces rows whose key is in ``rows`` and inserts the new keys.
@@ -46,9 +41,8 @@ class KeyedTable:
         counts as older than every batch.
         """
         if base is not None:
-            self.log.write("table", base, -1)
-        self.log.write("table", rows, batch_no)
-        self.log.commit(batch_no)
+            self.runs.add(base, -1)
+        self.runs.add(rows, batch_no)
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
@@ -79,27 +73,21 @@ def refresh_claims(
 ) -> DataFrame:
     """Recomputes the claims a batch of ledger rows touches and merges them by claim id.
 
-    Received ledger rows are kept per batch; a touched claim is recomputed
-    from every row received so far, so the final table equals a full build.
+    Received ledger rows are kept by claim; a touched claim is recomputed
+    from every row received so far, so the final table equals a full build,
+    and a batch reads no more of the ledger than the parts its claims lie in.
     The first batch starts from all claims with zero totals.
     """
     table = KeyedTable(lake, "silver_claims_incremental", "claim_id")
     if table.applied(batch_no):
         return table.current()
-    log = table.log
-    ledger_cols = ["claim_id", "transaction_amount", "payments", "outstanding"]
-    log.write("received", bronze_transaction_batch.select(*ledger_cols), batch_no)
-    schema = "claim_id string, transaction_amount string, payments string, outstanding string"
-    received = log.read_before("received", batch_no, schema).unionByName(log.read_batch("received", batch_no))
-    touched = log.read_batch("received", batch_no).select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
-    recomputed = silver.silver_claims_fact(
-        bronze_claims.join(touched, "claim_id", "left_semi"),
-        received.join(touched, "claim_id", "left_semi"),
-        as_of,
-    )
+    ledger = MergedRuns(lake, "claims_ledger_received", "claim_id", lambda rows: rows)
+    batch = bronze_transaction_batch.select("claim_id", "transaction_amount", "payments", "outstanding")
+    ledger.add(batch.where(F.col("claim_id").isNotNull()), batch_no)
+    touched = batch.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
+    recomputed = silver.silver_claims_fact(bronze_claims.join(touched, "claim_id", "left_semi"), ledger.rows(touched), as_of)
     base = None
     if table.current() is None:
-        empty = bronze_claims.sparkSession.createDataFrame([], schema)
-        base = silver.silver_claims_fact(bronze_claims, empty, as_of)
+        base = silver.silver_claims_fact(bronze_claims, batch.limit(0), as_of)
     table.merge(recomputed, batch_no, base)
     return table.current()

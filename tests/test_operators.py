@@ -30,6 +30,16 @@ def test_range_join_matches_brute_force(spark):
     assert got == want
 
 
+def test_long_spans_become_few_pieces(spark):
+    rng = random.Random(8)
+    spans = [(a, a + n) for a in (-513, -7, 0, 1, 255, 600) for n in (1, 2, 3, 31, 352, rng.randint(1, 5000))]
+    df = spark.createDataFrame(spans, "a long, b long").select("a", "b", R.aligned_pieces(F.col("a"), F.col("b")).alias("pieces"))
+    for a, b, pieces in df.collect():
+        covered = [n for p in pieces for n in range(p["place"] << p["size"], (p["place"] + 1) << p["size"])]
+        assert sorted(covered) == list(range(a, b))
+        assert len(pieces) <= max(1, 2 * (b - a).bit_length() - 2)
+
+
 def test_latest_per_key_nulls_win_and_ties_go_to_largest_id(spark):
     rows = [
         ("p1", "e1", dt.datetime(2023, 1, 1), "A"), ("p1", "e2", dt.datetime(2023, 1, 1), "B"),

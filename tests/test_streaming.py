@@ -125,10 +125,10 @@ def test_merges_write_only_their_own_rows(spark):
     rows = lambda *items: spark.createDataFrame(items, "value long, id string")
     table.merge(rows((9, "a"), (9, "b")), 0, base=rows((99, "a"), (99, "z")))
     table.merge(rows((None, "b"), (1, "c")), 1)
-    table.log.write("table", rows((5, "a")), 2)  # a merge that broke off before it was recorded
+    table.runs.write(rows((5, "a")).withColumn("batch", F.lit(2)), 2)  # a merge that broke off before it was recorded
     assert table.current().columns == ["value", "id"]
     assert bag(table.current(), ["id", "value"]) == [("a", 9), ("b", None), ("c", 1), ("z", 99)]
-    assert table.log.read_batch("table", 1).count() == 2
+    assert [r["rows"] for r in table.runs.runs() if r["batch"] == 1] == [2]
 
 
 def test_claim_refresh_equals_a_full_build(spark, odd_dir):
