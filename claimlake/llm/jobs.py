@@ -100,4 +100,4 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mixture of all sources takes at weights 5, 2, 1."""
     sizes = _documents(spark, folder).select("doc_id", "source", F.size(outliers.words_of(F.col("text"))).cast("long").alias("size"))
     mixed = mixing.mix_sources(sizes, "size")
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -56,11 +56,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), epoch
 def mix_sources(
     docs: DataFrame, size: str, weights: Sequence[float] = (5, 2, 1), epochs: float = 3, seed: int = 17
 ) -> DataFrame:
-    """``docs`` (doc_id, source, ``size``, ...) with ``source_size``, ``target`` and ``copies``.
+    """``docs`` (doc_id, source, ``size``, ...) with ``source_size``, ``target``, ``taken`` and ``copies``.
 
-    ``copies`` says how often the mix takes the whole document: 0, or once
-    per epoch.  A source's sizes times copies miss its target by half a
-    document at most.  The draw depends on doc_id, ``size`` and ``seed``
+    ``taken`` is how much of the document the mix takes, repeats counted.  The
+    document at the border gives only what its source still needs, so a
+    source's sum is its target rounded to a whole number.  ``copies`` is for
+    who takes whole documents only: 0, or once per epoch, which misses the
+    target by half a document at most.  The draw depends on doc_id, ``size`` and ``seed``
     alone, so reruns agree.  Null sources are one source; documents of size 0
     come along with the first epoch that reaches them.
     """
@@ -80,6 +82,7 @@ def mix_sources(
     inside = Window.partitionBy("source", "range").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     full = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
     middle = F.col("before") + F.col("inside") - F.col("size") / 2
+    needed = F.round("target").cast("long") - full * F.col("source_size") - (F.col("before") + F.col("inside") - F.col("size"))
     placed = rows.withColumn("inside", F.sum("size").over(inside)).join(
         starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("of_range"))
     )
@@ -87,5 +90,6 @@ def mix_sources(
         placed,
         source_size=F.col("source_size"),
         target=F.col("target"),
+        taken=(full * F.col("size") + F.greatest(F.lit(0), F.least("size", needed))).cast("long"),
         copies=(full + F.when(middle < F.col("target") - full * F.col("source_size"), 1).otherwise(0)).cast("int"),
     )

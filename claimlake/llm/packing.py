@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from claimlake.llm.rows import pass_few_texts
 #: How the vocabulary's tokenizer cuts text before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of blanks that are too long for this pattern.
+LONG_BLANKS = regex.compile(r"\p{White_Space}{50000,}")
+
 #: Tokens that a task gathers before it packs them: the bound on its memory.
 GATHERED = 1 << 22
 #: Packed rows handed back to Spark at a time.
@@ -114,6 +118,17 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=tokens, special_tokens={})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text.  Very long blank runs are encoded on their own, as the pattern for pieces can't match them."""
+    ids, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))  # the last blank belongs to the next piece
+        ids += encoding.encode_ordinary(text[start : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def pack_documents(
     docs: DataFrame, ranks: Broadcast, width: int = 2048, end_id: int = 50256, id_type: str = "uint16"
 ) -> DataFrame:
@@ -147,7 +162,7 @@ def pack_documents(
         segments: list[tuple[int | None, int, np.ndarray]] = []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "uint32")
+                ids = np.array([*encode(encoding, text.as_py() or ""), end_id], "uint32")
                 if ids.max() > np.iinfo(kind).max:
                     raise ValueError(f"{id_type} can't hold the ids of this vocabulary")
                 ids = ids.astype(kind)

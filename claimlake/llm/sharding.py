@@ -40,6 +40,12 @@ def _draw(rows: DataFrame, rate: float, seed: int) -> np.ndarray:
     return np.array(sorted(r[0] for r in rows.where(chance < F.col("size") * F.lit(rate)).select("key").collect()), "int64")
 
 
+def _at_groups(bounds: np.ndarray) -> np.ndarray:
+    """``bounds`` moved to the start of the group they cut; a group that holds several is large and stays cut."""
+    starts, own, cuts = np.unique(bounds & np.int64(-1 << MEMBER_BITS), return_inverse=True, return_counts=True)
+    return np.unique(np.where(cuts[own] == 1, starts[own], bounds))
+
+
 def assign_shards(records: DataFrame, n_shards: int, size: str, group: str, member: str, whole: float = 0.02) -> DataFrame:
     """``records`` with ``shard`` (0 to n_shards - 1) and ``slot`` (0, 1, ... in each shard).
 
@@ -63,11 +69,15 @@ def assign_shards(records: DataFrame, n_shards: int, size: str, group: str, memb
     drawn = _draw(rows, n_ranges * DRAWS / max(total, 1), 1)
     bounds = np.unique(drawn[DRAWS::DRAWS])
     limit, seed = 2 * max(total / n_ranges, largest), 1
-    while True:
+
+    def ranges(bounds: np.ndarray) -> pd.DataFrame:
         sums = rows.groupBy(_range_of(bounds).alias("range")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high")
         )
-        sums = sums.toPandas().sort_values("range")
+        return sums.toPandas().sort_values("range")
+
+    while True:
+        sums = ranges(bounds)
         heavy = sums[(sums["size"] > limit) & (sums["low"] < sums["high"])]
         if heavy.empty:
             break
@@ -77,6 +87,8 @@ def assign_shards(records: DataFrame, n_shards: int, size: str, group: str, memb
         if len(cut) == len(bounds):
             break
         bounds = cut
+    bounds = _at_groups(bounds)
+    sums = ranges(bounds)
     sums["before"], sums["rows_before"] = sums["size"].cumsum() - sums["size"], sums["n"].cumsum() - sums["n"]
     spark = records.sparkSession
     starts = spark.createDataFrame(

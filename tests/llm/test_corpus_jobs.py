@@ -208,6 +208,50 @@ def test_pipeline_stages_keep_the_columns(spark, rows, folder):
     assert left and len(left) < len(rows) - 12
 
 
+def test_a_shared_line_outlives_a_newer_copy_without_it(spark, folder):
+    rng = random.Random(21)
+    shared = "this one line stands in six different documents of the table"
+
+    def body(n=400):
+        return " ".join(rng.choice(WORDS) + str(rng.randint(0, 300)) for _ in range(n))
+
+    data = [(k, f"{body(5000 if k == 5 else 400)}\n{shared}", "en", "s", None, 1) for k in range(6)]
+    data.append((9, data[5][1].split("\n")[0], "en", "s", None, 1))  # like the newest holder, without the line
+    docs = spark.createDataFrame(data, SCHEMA + ", copies int")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).checkpoint()
+    left = docs.collect()
+    assert sum(shared in r["text"] for r in left) == 1 and len(left) == 6
+    assert docs.columns[-1] == "copies"
+
+
+def test_budgets_are_met_to_the_word(spark):
+    rows = [(k, "big" if k < 3 else "b", 100_000 if k == 0 else 7 + k % 50) for k in range(4000)] + [(9000, None, 3)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), "size").collect()
+    taken, target = Counter(), {}
+    for r in got:
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+        assert 0 <= r["taken"] <= 3 * r["size"]
+    assert dict(taken) == {s: int(t + 0.5) for s, t in target.items()}
+
+
+def test_borders_leave_small_groups_whole(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 100)
+    for seed in range(4):
+        df = spark.range(40_000).selectExpr("id", "20 + id % 7 as size", f"xxhash64(id div 12, {seed}) as text")
+        got = sharding.assign_shards(df, 40, "size", "text", "id").groupBy("text").agg(F.count_distinct("shard").alias("n"))
+        assert got.where("n > 1").count() == 0
+
+
+def test_very_long_runs_are_packed(spark):
+    library = Tokenizer.from_file(bpe.default_tokenizer())
+    encoding = packing._encoding(packing.load_ranks(spark).value)
+    for run in (" ", "\n", "a", " \n"):
+        for text in (run * 1_000_000, f"x{run * 300_000}y z", f"{run * 60_000}\n{run * 60_000}."):
+            assert packing.encode(encoding, text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_stay_if_none_has_a_language(spark, folder):
     data = [(1, "some words", None, "s", 10), (2, "é", None, None, 1), (3, "12 %", None, "s", 4), (4, None, None, "s", 0), (5, "", None, "s", 0)]
     left = corpus_pipeline.identify_language(spark, spark.createDataFrame(data, SCHEMA), folder).collect()
