@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimlake import DEFAULT_AS_OF
 from claimlake.functions import as_of_literal, exact_sum, exact_sum_or_zero, safe_ratio, year_month
 from claimlake.operators.graph import connected_components, linked_through
+from claimlake.operators.overlaps import top_overlaps
 from claimlake.operators.relational import head_tail, table_shapes, union_all
 from claimlake.plans.gold import UNASSIGNED_PAYER, charges, claims_with_payer, encounter_claim_pairs
 from claimlake.session import cut_lineage
@@ -502,3 +503,12 @@ def payer_days_to_payment(claims: DataFrame, patients: DataFrame, transactions:
     return stats.join(median, ["payer_id", "payer_name"]).select(
         "payer_id", "payer_name", "paid_claims", "median_days_to_payment", "avg_days_to_payment"
     )
+
+
+def provider_pairs_shared_patients(encounters: DataFrame, k: int) -> DataFrame:
+    """The ``k`` pairs of providers with the most patients in common, ranked; ties go to the smaller ids."""
+    top = top_overlaps(encounters, "provider_id", "patient_id", k)
+    order = Window.orderBy(F.desc("shared"), "a", "b")  # k rows at most
+    return top.select(
+        F.row_number().over(order).cast("long").alias("rank"), F.col("a").alias("provider_a"), F.col("b").alias("provider_b"), F.col("shared").alias("shared_patients")
+    )

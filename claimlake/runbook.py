@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlake import DEFAULT_AS_OF, DEFAULT_LOADER
 from claimlake.operators.contracts import contract_failures, publish_if_valid
-from claimlake.plans import analytics, finance, gold, jobs, quarantine, research, scale, silver, workload
+from claimlake.plans import analytics, finance, gold, jobs, quarantine, research, scale, silver, sketches, workload
 from claimlake.session import kept_lake, scratch_lake
 from claimlake.sources.bronze import SOURCE_ORDER, SOURCES, bronze_table
 from claimlake.sources.lake import Lake
@@ -398,6 +398,26 @@ def care_network_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.care_network_components(silver_tables(spark, raw_dir)["silver_encounters_fact"])
 
 
+def provider_pairs_shared_patients(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 100 pairs of providers that share the most patients."""
+    return analytics.provider_pairs_shared_patients(silver_tables(spark, raw_dir)["silver_encounters_fact"], 100)
+
+
+def provider_active_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated patients of each provider within twelve months, from stored monthly sketches."""
+    lake = scratch_lake(spark, "provider-panel")
+    sketches.store_patient_sketches(silver_tables(spark, raw_dir)["silver_encounters_fact"], lake)
+    return sketches.provider_active_panel(lake)
+
+
+def monthly_drift_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Months whose amounts or stays are distributed differently from the year before, from stored monthly sketches."""
+    lake = scratch_lake(spark, "drift")
+    tables = silver_tables(spark, raw_dir)
+    sketches.store_value_sketches(tables["silver_encounters_fact"], tables["silver_claims_transactions_fact"], lake)
+    return sketches.monthly_drift_report(lake)
+
+
 # -- load-test copies and the tuning workload -----------------------------------
 def described_encounters(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The encounter fact with each row's raw description, from one scan."""
