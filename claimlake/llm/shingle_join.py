@@ -73,8 +73,23 @@ def shingle_levels(texts: DataFrame, shingle: int) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(r["levels"]) for r in rows), "uint8") if rows else np.zeros(1 << COUNTER_BITS, "uint8")
 
 
+def compared(n: int, percent: int) -> tuple[int, int, int]:
+    """How many of a set's ``n`` shingles have to be compared, and how many of them a similar set shares.
+
+    Similar sets share one of their first ``narrow`` shingles, and ``some`` of
+    their first ``narrow + some - 1``.  Of a smaller set, ``some`` may be less.
+    """
+    least = (percent * n + 99) // 100  # shared with any similar set
+    narrow = n - least + 1
+    return narrow, min(narrow, least), least
+
+
 def signatures(docs: DataFrame, shingle: int, percent: int) -> Column:
-    """A struct per text: number of shingles, a key of the set, its rarest shingles, its smallest one and its bitmap."""
+    """A struct per text: number of shingles, a key of the set, its rarest shingles, its smallest one and its bitmap.
+
+    ``narrow`` and ``needed`` say how many of the rarest are compared, and how
+    many of all of them other sets must have too.
+    """
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, shingle))
 
     def sign(texts: pd.Series) -> pd.DataFrame:
@@ -83,16 +98,19 @@ def signatures(docs: DataFrame, shingle: int, percent: int) -> Column:
             tokens = shingles_of(text, shingle)
             n = len(tokens)
             if not n:
-                out.append((0, None, [], None, None))
+                out.append((0, None, [], 0, 0, None, None))
                 continue
             rarest = np.lexsort((tokens, levels.value[tokens >> np.uint64(64 - COUNTER_BITS)]))
-            first = tokens[rarest[: n - (percent * n + 99) // 100 + 1]].view("int64")
+            narrow, some, least = compared(n, percent)
+            needed = compared(least, percent)[1]  # by the smallest set that can be similar
+            first = tokens[rarest[: narrow + some - 1]].view("int64")
             bits = np.zeros(max(64, 1 << (2 * n - 1).bit_length()), bool)
             bits[(tokens & np.uint64(len(bits) - 1)).astype("int64")] = True
-            out.append((n, xxhash.xxh3_128_digest(tokens.tobytes()), first, tokens[:1].view("int64")[0], np.packbits(bits, bitorder="little").tobytes()))
-        return pd.DataFrame(out, columns=["n", "key", "first", "lead", "bits"]).astype({"lead": "Int64"})
+            key, bitmap = xxhash.xxh3_128_digest(tokens.tobytes()), np.packbits(bits, bitorder="little").tobytes()
+            out.append((n, key, first, narrow, needed, tokens[:1].view("int64")[0], bitmap))
+        return pd.DataFrame(out, columns=["n", "key", "first", "narrow", "needed", "lead", "bits"]).astype({"lead": "Int64"})
 
-    return F.pandas_udf(sign, "n long, key binary, first array<long>, lead long, bits binary")(F.col("text"))
+    return F.pandas_udf(sign, "n long, key binary, first array<long>, narrow long, needed long, lead long, bits binary")(F.col("text"))
 
 
 @dataclass
@@ -254,19 +272,21 @@ def similar_documents(
     signed = cut_lineage(docs.select("doc_id", text_hash.alias("h"), signatures(docs, shingle, percent).alias("s")).select("doc_id", "h", "s.*"))
     some = signed.where(F.col("key").isNotNull())
     named = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "h")).alias("of")
-    same = [F.first(c).alias(c) for c in ("n", "first", "lead", "bits")]
-    sets = cut_lineage(some.groupBy("key").agg(*same, named).select("key", "n", "first", "lead", "bits", "of.doc_id", "of.h"))
+    same = [F.first(c).alias(c) for c in ("n", "first", "narrow", "needed", "lead", "bits")]
+    sets = cut_lineage(some.groupBy("key").agg(*same, named).select("key", "n", "first", "narrow", "needed", "lead", "bits", "of.doc_id", "of.h"))
 
     behind = Window.partitionBy("token")
-    tokens = sets.select(F.xxhash64("key").alias("id"), F.explode("first").alias("token"))
-    counted = tokens.select("id", F.count(F.lit(1)).over(behind).alias("members"), F.bit_xor("id").over(behind).alias("ids")).where("members > 1")
+    tokens = sets.select(F.xxhash64("key").alias("id"), "narrow", "needed", F.posexplode("first").alias("place", "token"))
+    shared = tokens.withColumn("members", F.count(F.lit(1)).over(behind)).where("members > 1")
+    enough = shared.withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy("id"))).where("shared >= needed and place < narrow")
+    counted = enough.select("id", F.count(F.lit(1)).over(behind).alias("members"), F.bit_xor("id").over(behind).alias("ids")).where("members > 1")
     # The same sets often lie behind many shingles; they are compared once.
     different = counted.withColumn("group", F.xxhash64("members", "ids")).repartition("id").dropDuplicates(["id", "group"])
     bitmaps = sets.select(F.xxhash64("key").alias("id"), "key", "n", "lead", "bits")
     groups = _in_blocks(different.join(bitmaps, "id"), "group", F.ceil(F.col("members") / group_sets)).drop("members", "ids", "id")
     family = connected_components(links_in_groups(groups, percent), "a", "b").withColumnRenamed("node", "key")
 
-    members = sets.drop("first").join(family, "key").withColumn("total", F.sum("n").over(Window.partitionBy("component")))
+    members = sets.drop("first", "narrow", "needed").join(family, "key").withColumn("total", F.sum("n").over(Window.partitionBy("component")))
     texts = docs.withColumn("h", text_hash).withColumnRenamed("doc_id", "id")
     found = texts.join(members, F.col("id").eqNullSafe(F.col("doc_id")) & (texts["h"] == members["h"])).select("component", "total", "key", "n", "lead", "bits", "text")
 
