@@ -258,6 +258,15 @@ def test_documents_stay_if_none_has_a_language(spark, folder):
     assert sorted(map(tuple, left)) == data[:2]
 
 
+def test_only_documents_in_the_language_of_the_corpus_stay(spark, folder):
+    english = "the weather was fine and we walked along the river with the children"
+    german = "das Wetter war schön und wir gingen mit den Kindern am Fluss entlang"
+    known = [(k, f"{t} {k}", lang, "s", 70) for k, (t, lang) in enumerate([(english, "en"), (german, "de"), (english, "en-GB")] * 4)]
+    unknown = [(50, "we walked along the river", None, "s", 25), (51, "wir gingen am Fluss entlang", None, "s", 27)]
+    left = corpus_pipeline.identify_language(spark, spark.createDataFrame(known + unknown, SCHEMA), folder).collect()
+    assert {r["doc_id"] for r in left} == {r[0] for r in known if r[2] != "de"} | {50}
+
+
 def test_null_and_reused_ids_lose_no_text(spark, folder):
     rng = random.Random(12)
     texts = [" ".join(rng.choice(WORDS) + str(rng.randint(0, 300)) for _ in range(50)) for _ in range(9)]
