@@ -142,3 +142,16 @@ def test_bucket_count_follows_the_larger_table(spark):
     small, large = spark.range(10), spark.range(10**9)
     assert workload.buckets_for(small, small) == 8
     assert workload.buckets_for(small, large) == workload.buckets_for(large, small) == 64
+
+
+def _bytes_below(folder):
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+
+
+def test_stored_copies_take_little_room(spark, silver, tmp_path):
+    tx = silver[0]["silver_claims_transactions_fact"]
+    rows = scale.augment_transactions(tx.coalesce(1), 100)
+    lake = Lake(spark, str(tmp_path))
+    lake.clone_and_insert(tx, rows, "silver", "copies")
+    assert _bytes_below(tmp_path / "silver" / "copies") < 5 * rows.count()
+    assert bag(lake.read("silver", "copies").where("transaction_id like '7%'")) == bag(rows.where("transaction_id like '7%'"))
