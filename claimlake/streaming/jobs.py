@@ -19,7 +19,7 @@ from claimlake import DEFAULT_AS_OF, DEFAULT_LOADER
 from claimlake.functions import parse_amount_exact, parse_timestamp, safe_ratio, year_month
 from claimlake.plans import silver
 from claimlake.sources.bronze import SOURCES, shape_bronze
-from claimlake.sources.lake import Lake
+from claimlake.sources.lake import COMPACT, Lake
 from claimlake.streaming.aggregates import RunningAggregate
 
 # Raw headers of the landing files, fixed up front; every column is text.
@@ -83,6 +83,7 @@ def ingest_bronze_stream(
     table = SOURCES[source].table
     run_available(
         bronze.writeStream.format("parquet")
+        .options(**COMPACT)
         .option("path", lake.path("bronze", table))
         .option("checkpointLocation", _lake_checkpoint(lake, table))
         .outputMode("append")
@@ -111,6 +112,7 @@ def dedup_encounters_stream(
     unique = rows.dropDuplicates(["encounter_id"]).select(*DEDUP_COLUMNS)
     run_available(
         unique.writeStream.format("parquet")
+        .options(**COMPACT)
         .option("path", lake.path("streams", "encounters_once"))
         .option("checkpointLocation", _lake_checkpoint(lake, "encounters_once"))
         .outputMode("append")
@@ -161,6 +163,7 @@ def daily_charges_watermarked(
     )
     run_available(
         daily.writeStream.format("parquet")
+        .options(**COMPACT)
         .option("path", lake.path("streams", "daily_charges"))
         .option("checkpointLocation", _lake_checkpoint(lake, "daily_charges"))
         .outputMode("append")

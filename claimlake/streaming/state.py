@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.sources.lake import Lake
+from claimlake.sources.lake import COMPACT, Lake
 
 
 class BatchLog:
@@ -42,7 +42,7 @@ class BatchLog:
 
     def write(self, part: str, df: DataFrame, batch: int) -> None:
         """Writes ``df`` as batch ``batch`` of ``part``, replacing an earlier attempt."""
-        df.write.mode("overwrite").parquet(f"{self._dir(part)}/batch={batch}")
+        df.write.mode("overwrite").options(**COMPACT).parquet(f"{self._dir(part)}/batch={batch}")
 
     def read_batch(self, part: str, batch: int) -> DataFrame:
         return self.spark.read.parquet(f"{self._dir(part)}/batch={batch}")
