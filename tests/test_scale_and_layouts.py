@@ -155,3 +155,10 @@ def test_stored_copies_take_little_room(spark, silver, tmp_path):
     lake.clone_and_insert(tx, rows, "silver", "copies")
     assert _bytes_below(tmp_path / "silver" / "copies") < 5 * rows.count()
     assert bag(lake.read("silver", "copies").where("transaction_id like '7%'")) == bag(rows.where("transaction_id like '7%'"))
+
+
+def test_substring_search_stores_no_patients(spark):
+    raw = write_extracts(tempfile.mkdtemp(prefix="search-"))
+    assert runbook.trigram_search(spark, raw).count() == 100
+    lake, _ = runbook.stored_copies(spark, raw, "encounters")
+    assert not lake.exists("silver", scale.AUGMENTED_NAMES["patients"])
