@@ -162,3 +162,12 @@ def test_substring_search_stores_no_patients(spark):
     assert runbook.trigram_search(spark, raw).count() == 100
     lake, _ = runbook.stored_copies(spark, raw, "encounters")
     assert not lake.exists("silver", scale.AUGMENTED_NAMES["patients"])
+
+
+def test_join_count_groups_and_broadcasts_no_patients(spark):
+    patients = spark.createDataFrame([("a",), ("a",), ("b",), ("c",), (None,)], "patient_id string")
+    encounters = spark.createDataFrame([("a",), ("a",), ("b",), ("d",), (None,)], "patient_id string")
+    counted = workload.join_count(patients, encounters)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert counted.first()["pairs"] == 5
+    assert "Broadcast" not in plan and plan.count("keys=[patient_id") == 2  # both steps of grouping the encounters
