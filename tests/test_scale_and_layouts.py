@@ -171,3 +171,11 @@ def test_join_count_groups_and_broadcasts_no_patients(spark):
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert counted.first()["pairs"] == 5
     assert "Broadcast" not in plan and plan.count("keys=[patient_id") == 2  # both steps of grouping the encounters
+
+
+def test_folders_without_an_order_need_no_exchange(spark, tmp_path):
+    people = spark.range(0, 1000, 1, 3).selectExpr("cast(id as string) as patient_id", "if(id % 3 = 0, 'Male', 'Female') as gender")
+    lake = Lake(spark, str(tmp_path))
+    assert bag(workload.layout_for_filter(lake, people, "by_gender", "gender")) == bag(people)
+    folder = f"{lake.current(workload.LAYOUT, 'by_gender')}/gender=Male"
+    assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 3
