@@ -179,3 +179,12 @@ def test_folders_without_an_order_need_no_exchange(spark, tmp_path):
     assert bag(workload.layout_for_filter(lake, people, "by_gender", "gender")) == bag(people)
     folder = f"{lake.current(workload.LAYOUT, 'by_gender')}/gender=Male"
     assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 3
+
+
+def test_results_are_compared_as_multisets(spark):
+    one = spark.createDataFrame([("a", 1.0), ("a", 1.0), (None, None)], "k string, v double")
+    other = spark.createDataFrame([("a", 1.0), (None, None), (None, None)], "k string, v double")
+    assert workload._compared(one, one.repartition(3)) == (3, 3, True)
+    assert workload._compared(one, other) == (3, 3, False)
+    assert workload._compared(one.limit(0), one) == (0, 3, False)
+    assert workload._compared(one.limit(0), one.limit(0)) == (0, 0, True)
