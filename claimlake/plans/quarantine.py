@@ -12,7 +12,7 @@ from claimlake import DEFAULT_AS_OF, DEFAULT_LOADER
 from claimlake.operators.contracts import failed_columns
 from claimlake.plans import jobs
 from claimlake.plans.silver import REQUIRED, SILVER_CONTRACTS, claim_rows, encounter_rows, has_required, transaction_rows
-from claimlake.session import cut_lineage
+from claimlake.session import stored_step
 from claimlake.sources.bronze import SOURCE_ORDER, SOURCES
 from claimlake.sources.lake import Lake
 
@@ -54,7 +54,7 @@ def split_rows(bronze: DataFrame, built: DataFrame, table: str) -> tuple[DataFra
     missing = _rejected(ready.where(~has_required(table)), table, "missing", F.array_join(lacking, ","), F.lit(1))
 
     counted = built.groupBy(*built.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    counted = cut_lineage(counted.withColumn("_failed", failed_columns(built, SILVER_CONTRACTS[table])))
+    counted = stored_step(counted.withColumn("_failed", failed_columns(built, SILVER_CONTRACTS[table])))
     valid = F.size("_failed") == 0
     invalid = _rejected(counted.where(~valid), table, "invalid", F.array_join("_failed", ","), F.col("_copies"))
     repeats = _rejected(counted.where(valid & (F.col("_copies") > 1)), table, "repeat", F.lit(None).cast("string"), F.col("_copies") - 1)
