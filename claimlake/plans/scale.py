@@ -71,6 +71,15 @@ def _copies(df: DataFrame, n: int, spread: bool) -> DataFrame:
     return replicate(df, n, _parallelism(df) if spread else 1)
 
 
+def _copies_beside(df: DataFrame, n: int, key: str) -> DataFrame:
+    """Copies made in place, with rows of equal ``key`` side by side as far as they share a partition.
+
+    The copied keys then repeat at short distance, so files of the copies take less room.
+    Only the original rows are sorted.
+    """
+    return _copies(df.sortWithinPartitions(key), n, spread=False)
+
+
 def augment_payers(payers: DataFrame, n: int = PAYER_COPIES) -> DataFrame:
     """Payer dimension copied ``n`` times with copy-prefixed payer ids."""
     out = _copies(payers, n, spread=True)
@@ -142,7 +151,7 @@ def augment_claims(claims: DataFrame, n: int = CLAIM_COPIES) -> DataFrame:
 
 def augment_transactions(transactions: DataFrame, n: int = TRANSACTION_COPIES) -> DataFrame:
     """Transaction fact copied ``n`` times with prefixed transaction and claim ids."""
-    out = _copies(transactions, n, spread=False)
+    out = _copies_beside(transactions, n, "claim_id")
     return out.select(
         prefix_key(F.col("copy"), "transaction_id").alias("transaction_id"),
         prefix_key(F.col("copy"), "claim_id").alias("claim_id"),

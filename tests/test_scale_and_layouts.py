@@ -157,6 +157,23 @@ def test_stored_copies_take_little_room(spark, silver, tmp_path):
     assert bag(lake.read("silver", "copies").where("transaction_id like '7%'")) == bag(rows.where("transaction_id like '7%'"))
 
 
+def _times_apart(df, key):
+    """How often the original key changes from one row to the next, and how many there are."""
+    keys = [r[key].split("_", 1)[1] for r in df.collect()]
+    return sum(a != b for a, b in zip(keys, keys[1:])), len(set(keys))
+
+
+def test_copied_transactions_of_a_claim_lie_together(spark):
+    tx = spark.range(0, 60, 1, 1).selectExpr(
+        "concat('t', id) as transaction_id", "concat('c', id % 7) as claim_id", "timestamp_ntz'2023-01-01' as transaction_date",
+        "1.0D as transaction_amount", "'007' as procedure_code", "'CHARGE' as transaction_type",
+        "timestamp_ntz'2024-01-01' as silver_processing_timestamp",
+    )
+    copied = scale.augment_transactions(tx, 3)
+    assert copied.count() == 180
+    assert _times_apart(copied, "claim_id") == (6, 7)
+
+
 def test_substring_search_stores_no_patients(spark):
     raw = write_extracts(tempfile.mkdtemp(prefix="search-"))
     assert runbook.trigram_search(spark, raw).count() == 100
