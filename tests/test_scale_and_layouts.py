@@ -163,17 +163,28 @@ def _times_apart(df, key):
     return sum(a != b for a, b in zip(keys, keys[1:])), len(set(keys))
 
 
-def test_copied_transactions_of_a_claim_lie_together(spark):
-    tx = spark.range(0, 60, 1, 1).selectExpr(
+def _scattered_transactions(spark):
+    """60 transactions in one partition; neighbours belong to different ones of 7 claims."""
+    return spark.range(0, 60, 1, 1).selectExpr(
         "concat('t', id) as transaction_id", "concat('c', id % 7) as claim_id", "timestamp_ntz'2023-01-01' as transaction_date",
         "1.0D as transaction_amount", "'007' as procedure_code", "'CHARGE' as transaction_type",
         "timestamp_ntz'2024-01-01' as silver_processing_timestamp",
     )
-    copied = scale.augment_transactions(tx, 3)
+
+
+def test_copied_transactions_of_a_claim_lie_together(spark):
+    copied = scale.augment_transactions(_scattered_transactions(spark), 3)
     assert copied.count() == 180
     assert _times_apart(copied, "claim_id") == (6, 7)
 
 
+def test_joined_transactions_of_a_claim_lie_together(spark):
+    claims = spark.range(7).selectExpr("concat('c', id) as claim_id", "cast(id as double) as total_billed_amount")
+    joined = scale.claim_transactions(F.broadcast(claims), _scattered_transactions(spark), F_SMALL)
+    assert joined.count() == 120
+    assert _times_apart(joined, "claim_id") == (6, 7)
+
+
 def test_substring_search_stores_no_patients(spark):
     raw = write_extracts(tempfile.mkdtemp(prefix="search-"))
     assert runbook.trigram_search(spark, raw).count() == 100
