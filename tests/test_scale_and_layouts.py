@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlake import runbook
+from claimlake.operators import relational
 from claimlake.plans import scale, workload
 from claimlake.sources.lake import Lake
 from tests.golden import ENCOUNTERS, write_extracts
@@ -89,6 +90,17 @@ def test_join_count_equals_the_join(copies):
     assert workload.join_count(p, e).collect()[0]["pairs"] == p.join(e, "patient_id").count()
 
 
+def test_alike_ids_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 500, raising=False)
+    ids = spark.range(6000).selectExpr("if(id = 0, null, concat(id % 4000, '_same')) as patient_id")
+    p = ids.withColumn("gender", F.lit("Male"))
+    e = ids.withColumn("encounter_type", F.lit("EMERGENCY"))
+    found = workload.union_distinct_query(p, e)
+    assert bag(found) == bag(workload.union_all_query(p, e).distinct()) and found.count() == 2 * 4001
+    in_a_task = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert in_a_task <= 500
+
+
 def test_layouts_give_the_same_answers(spark, copies):
     lake = Lake(spark, tempfile.mkdtemp(prefix="layout-"))
     p = copies["patients"].persist()
